@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI.
 
     On a cluster, pass the cluster's master and a shuffle partition count sized so that
@@ -19,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -54,3 +57,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes the plan a single time and
+    keeps the stage on storage every executor can reach, so a lost executor costs a
+    re-read rather than a recomputation of all earlier stages.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
