@@ -39,3 +39,23 @@ def dbscan_labels(ids: np.ndarray, x: np.ndarray, eps: float, min_samples: int)
             near = [number[comp[k]] for k in np.nonzero(nb[i] & core)[0]]
             labels[int(ids[i])] = min(near) if near else -1
     return labels
+
+
+def dense_matrix(cells, rows=None, n_items: int = 1000):
+    """Dense 0/1 matrix of ``(user_id, business_id, rating)`` cells; rows in ``rows`` order."""
+    users = sorted({u for u, _, _ in cells}) if rows is None else list(rows)
+    pos = {u: n for n, u in enumerate(users)}
+    mat = np.zeros((len(users), n_items))
+    for u, b, r in cells:
+        if r != 0 and u in pos:
+            mat[pos[u], b] = r
+    return users, mat
+
+
+def cosine_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine between every row of ``a`` and every row of ``b``; 0 for zero rows."""
+    na = np.linalg.norm(a, axis=1)
+    nb = np.linalg.norm(b, axis=1)
+    dots = a @ b.T
+    denom = np.outer(na, nb)
+    return np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
