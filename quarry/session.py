@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +35,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Raises when
-    neither is set: iterative jobs must cut lineage in storage every executor can reach.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). A local
+    session that names none gets a fresh temporary folder; on a cluster an unset folder
+    raises, because iterative jobs must cut lineage in storage every executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="quarry-checkpoint-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
