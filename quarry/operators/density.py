@@ -225,6 +225,71 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def _dense_cell_edges(pts: DataFrame, cells: DataFrame, eps: float, dims: list[int]) -> DataFrame:
+    """``(subspace, cell, qcell)`` for dense cells holding a pair of points within ``eps``.
+
+    Every point of a dense cell is core, so two dense cells are linked as soon as one
+    pair of their points are neighbours. Most linked pairs are settled by comparing only
+    each cell's extreme points (the lowest and highest point along every axis: at most
+    ``2d`` per cell). Only the remaining candidate pairs compare point sets, and then only
+    the points of each cell that lie within ``eps`` of the other cell's box.
+    """
+    eps2 = eps * eps
+    dense_cells = cells.where("dense").select("subspace", "cell", "side")
+    dense_pts = pts.join(dense_cells.select("subspace", "cell"), ["subspace", "cell"], "left_semi").select(
+        "subspace", "cell", "side", "z"
+    )
+    # Candidate pairs: dense cells within reach, each unordered pair once.
+    cand = (
+        dense_cells.select("subspace", "cell", F.explode(_offsets_for(F.size("cell"), dims)).alias("off"))
+        .withColumn("qcell", F.zip_with("cell", "off", lambda a, b: a + b))
+        .where(F.col("cell") < F.col("qcell"))
+        .join(dense_cells.select("subspace", F.col("cell").alias("qcell")), ["subspace", "qcell"], "left_semi")
+        .select("subspace", "cell", "qcell")
+    )
+    max_d = max(dims)
+    ext = []
+    for i in range(max_d):
+        key = F.get(F.col("z"), i)
+        ext += [F.min_by("z", key).alias(f"lo{i}"), F.max_by("z", key).alias(f"hi{i}")]
+    extremes = dense_pts.groupBy("subspace", "cell").agg(*ext)
+    reps = extremes.select(
+        "subspace",
+        "cell",
+        F.explode(
+            F.filter(F.array(*[F.col(f"{e}{i}") for i in range(max_d) for e in ("lo", "hi")]), lambda v: v.isNotNull())
+        ).alias("rz"),
+    ).distinct()
+    rep_a = reps.select("subspace", "cell", F.col("rz").alias("az"))
+    rep_b = reps.select("subspace", F.col("cell").alias("qcell"), F.col("rz").alias("bz"))
+    settled = (
+        cand.join(rep_a, ["subspace", "cell"])
+        .join(rep_b, ["subspace", "qcell"])
+        .where(_sq_dist(F.col("az"), F.col("bz")) <= eps2)
+        .select("subspace", "cell", "qcell")
+        .distinct()
+    )
+    open_pairs = cand.join(settled, ["subspace", "cell", "qcell"], "left_anti")
+    # Strips: points of a cell within eps of the other cell's box, for open pairs only.
+    side_a = dense_pts.join(open_pairs, ["subspace", "cell"]).where(
+        _min_sq_dist_to_box(F.col("z"), F.col("qcell"), F.col("side")) <= eps2
+    )
+    side_b = (
+        dense_pts.select("subspace", F.col("cell").alias("qcell"), "side", F.col("z").alias("qz"))
+        .join(open_pairs, ["subspace", "qcell"])
+        .where(_min_sq_dist_to_box(F.col("qz"), F.col("cell"), F.col("side")) <= eps2)
+        .select("subspace", "cell", "qcell", "qz")
+    )
+    checked = (
+        side_a.select("subspace", "cell", "qcell", "z")
+        .join(side_b, ["subspace", "cell", "qcell"])
+        .where(_sq_dist(F.col("z"), F.col("qz")) <= eps2)
+        .select("subspace", "cell", "qcell")
+        .distinct()
+    )
+    return settled.unionByName(checked)
+
+
 def cluster_labels(
     points: DataFrame, eps: float = 0.5, min_samples: int = 5, dims: list[int] = (2, 3)
 ) -> DataFrame:
@@ -244,22 +309,7 @@ def cluster_labels(
     cell_edges = core_pairs.select("subspace", "cell", "qcell").unionByName(
         block.join(core_pts.select("subspace", "pid"), ["subspace", "pid"], "left_semi").select("subspace", "cell", "qcell")
     )
-    # Dense cells within reach of each other: compare only points near the other box.
-    dense_pts = pts.join(cells.where("dense").select("subspace", "cell"), ["subspace", "cell"], "left_semi")
-    eps2 = eps * eps
-    reach = dense_pts.select(
-        "subspace", "pid", "z", "cell", "side", F.explode(_offsets_for(F.size("z"), list(dims))).alias("off")
-    ).withColumn("qcell", F.zip_with("cell", "off", lambda a, b: a + b))
-    reach = reach.where(
-        (F.col("off") != F.array_repeat(F.lit(0), F.size("z")))
-        & (_min_sq_dist_to_box(F.col("z"), F.col("qcell"), F.col("side")) <= eps2)
-    )
-    dense_q = dense_pts.select("subspace", F.col("cell").alias("qcell"), F.col("z").alias("qz"))
-    dense_edges = (
-        reach.join(dense_q, ["subspace", "qcell"])
-        .where(_sq_dist(F.col("z"), F.col("qz")) <= eps2)
-        .select("subspace", "cell", "qcell")
-    )
+    dense_edges = _dense_cell_edges(pts, cells, eps, list(dims))
     cell_edges = cell_edges.unionByName(dense_edges).where(F.col("cell") != F.col("qcell")).distinct()
     na = node_of_cell.select("subspace", "cell", F.col("node").alias("a"))
     nb = node_of_cell.select("subspace", F.col("cell").alias("qcell"), F.col("node").alias("b"))

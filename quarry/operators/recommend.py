@@ -184,11 +184,15 @@ def user_based_scores_for(train: DataFrame, target: int, n_candidates: int = 100
     return grid.join(scores, ITEM, "left").select(ITEM, F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
-def gram_matrix(train: DataFrame) -> DataFrame:
-    """``(i, j, g)``: entries of ``R^T R``; each user contributes the pairs of its own visits."""
+def gram_matrix(train: DataFrame, upper: bool = False) -> DataFrame:
+    """``(i, j, g)``: entries of ``R^T R``; each user contributes the pairs of its own visits.
+    ``upper`` keeps only ``i <= j`` (the matrix is symmetric)."""
     a = train.select(USER, F.col(ITEM).alias("i"), F.col(RATING).alias("ri"))
     b = train.select(USER, F.col(ITEM).alias("j"), F.col(RATING).alias("rj"))
-    return a.join(b, USER).groupBy("i", "j").agg(F.sum(F.col("ri") * F.col("rj")).cast("double").alias("g"))
+    pairs = a.join(b, USER)
+    if upper:
+        pairs = pairs.where(F.col("i") <= F.col("j"))
+    return pairs.groupBy("i", "j").agg(F.sum(F.col("ri") * F.col("rj")).cast("double").alias("g"))
 
 
 def truncated_svd(train: DataFrame, k: int = 10, max_gram_items: int = 4096):
@@ -218,11 +222,16 @@ def truncated_svd(train: DataFrame, k: int = 10, max_gram_items: int = 4096):
 
 
 def _svd_from_gram(train: DataFrame, k: int):
-    g = gram_matrix(train).toPandas()
-    ids = np.array(sorted(set(g["i"]).union(g["j"])), dtype=np.int64)
-    pos = {v: n for n, v in enumerate(ids)}
+    # Upper triangle only (i <= j): half the pairs; Arrow moves the columns in bulk.
+    g = gram_matrix(train, upper=True).toArrow()
+    gi = g.column("i").to_numpy()
+    gj = g.column("j").to_numpy()
+    gv = g.column("g").to_numpy()
+    ids = np.union1d(gi, gj)
+    pi, pj = np.searchsorted(ids, gi), np.searchsorted(ids, gj)
     mat = np.zeros((len(ids), len(ids)))
-    mat[g["i"].map(pos).to_numpy(), g["j"].map(pos).to_numpy()] = g["g"].to_numpy()
+    mat[pi, pj] = gv
+    mat[pj, pi] = gv
     vals, vecs = np.linalg.eigh(mat)
     order = np.argsort(vals)[::-1][:k]
     sigma = np.sqrt(np.clip(vals[order], 0.0, None))
@@ -285,5 +294,13 @@ def dense_rows(entries: DataFrame, n_items: int = 1000) -> DataFrame:
     A user's row is gathered from that user's own entries only (at most ``n_items``).
     """
     per_user = entries.groupBy(USER).agg(F.map_from_entries(F.collect_list(F.struct(ITEM, RATING))).alias("m"))
-    row = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda i: F.coalesce(F.col("m")[i.cast("long")], F.lit(0)))
+    positions = F.sequence(F.lit(0).cast("long"), F.lit(n_items - 1).cast("long"))
+
+    def expand(m):
+        return F.transform(positions, lambda i: F.coalesce(m[i], F.lit(0)))
+
+    # The optimizer folds the map into the aggregate's output, where a reference inside
+    # the per-position lambda would rebuild it for every position. Binding it to a lambda
+    # variable of a one-element array builds it once per user.
+    row = F.transform(F.array(F.col("m")), expand)[0]
     return per_user.select(USER, row.cast(T.ArrayType(T.IntegerType())).alias("ratings"))
