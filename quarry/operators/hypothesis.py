@@ -74,6 +74,18 @@ def chi_square_test(table: DataFrame, a: str, b: str, n: str = "n", yates: bool
     return out.withColumn("p", chi_square_upper_tail(F.col("chi_square"), F.col("dof").cast("double")))
 
 
+def expected_counts(table: DataFrame, a: str, b: str, n: str = "n") -> DataFrame:
+    """The contingency table ``(a, b, n)`` with ``expected = row total x column total / N``,
+    the counts independence would give."""
+    cells = table.select(a, b, F.col(n))
+    rows = cells.groupBy(a).agg(F.sum(n).alias("_row"))
+    cols = cells.groupBy(b).agg(F.sum(n).alias("_col"))
+    total = cells.agg(F.sum(n).alias("_total"))
+    full = attach_row(cells.join(F.broadcast(rows), a).join(F.broadcast(cols), b), total)
+    expected = F.col("_row").cast("double") * F.col("_col") / F.col("_total")
+    return full.select(a, b, n, expected.alias("expected"))
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a global aggregate to every row of ``df``.
 

@@ -118,6 +118,13 @@ def missing_vs_intense_table(spark: SparkSession, tables_dir: str, k: float = 1.
     return prof.contingency_table(_flags(spark, tables_dir, k), "perceived_missing", "intense")
 
 
+def missing_vs_intense_expected(spark: SparkSession, tables_dir: str, k: float = 1.0) -> DataFrame:
+    """The missing-perceived by intense-use table with the counts expected under
+    independence, the input of the chi-square test."""
+    table = prof.contingency_table(_flags(spark, tables_dir, k), "perceived_missing", "intense")
+    return tests.expected_counts(table, "perceived_missing", "intense")
+
+
 def _fill(spark: SparkSession, tables_dir: str, method: str, seed: int) -> DataFrame:
     df = individuals(spark, tables_dir)
     return imp.impute(df, "actual", method, seed=seed).select("person_id", ACTUAL, "filled")
