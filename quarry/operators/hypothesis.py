@@ -89,7 +89,8 @@ def expected_counts(table: DataFrame, a: str, b: str, n: str = "n") -> DataFrame
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a global aggregate to every row of ``df``.
 
-    ``one_row`` must be an ungrouped aggregation, which has exactly one row, so
-    broadcasting it is bounded regardless of the data size.
+    ``one_row`` must be an ungrouped aggregation (exactly one row). It is evaluated once
+    as a scalar subquery whose value is substituted into ``df``'s projection: no join.
     """
-    return df.join(F.broadcast(one_row), how="cross")
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])

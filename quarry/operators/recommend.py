@@ -175,9 +175,8 @@ def user_based_scores_for(train: DataFrame, target: int, n_candidates: int = 100
     u_n = row_norms(others, USER)
     # The target's row holds at most one entry per item.
     dots = others.join(F.broadcast(t_e), ITEM).groupBy(USER).agg(F.sum(F.col(RATING) * F.col("rt")).alias("dot"))
-    sims = dots.join(u_n, USER).join(F.broadcast(t_norm), how="cross").select(
-        USER, (F.col("dot") / (F.col("norm") * F.col("t_norm"))).alias("sim")
-    )
+    t_len = t_norm.scalar()
+    sims = dots.join(u_n, USER).select(USER, (F.col("dot") / (F.col("norm") * t_len)).alias("sim"))
     r_c = train.where(is_candidate(n_candidates=n_candidates) & (F.col(USER) != target))
     scores = r_c.join(sims, USER).groupBy(ITEM).agg(F.sum(F.col("sim") * F.col(RATING)).alias("score"))
     grid = train.sparkSession.range(n_candidates).select(F.col("id").alias(ITEM))
