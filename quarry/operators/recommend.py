@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.joins import salted_join
+
 USER, ITEM, RATING = "user_id", "business_id", "rating"
 SCORE_DIGITS = 9
 
@@ -54,18 +56,25 @@ def row_norms(entries: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.sqrt(F.sum(F.col(RATING).cast("double") ** 2)).alias("norm"))
 
 
-def user_similarity(test: DataFrame, train: DataFrame, n_candidates: int = 100) -> DataFrame:
-    """``(test_user_id, user_id, similarity)`` over evidence items, for pairs sharing one."""
+def user_similarity(test: DataFrame, train: DataFrame, n_candidates: int = 100, salts: int = 8) -> DataFrame:
+    """``(test_user_id, user_id, similarity)`` over evidence items, for pairs sharing one.
+
+    The dot products pair users through each shared business, so a business visited by
+    many users is a hot join key: training visits are salted by user and the held-out
+    visits copied per salt, splitting each business over ``salts`` tasks.
+    """
     t_e = test.where(~is_candidate(n_candidates=n_candidates))
     r_e = train.where(~is_candidate(n_candidates=n_candidates))
     t_n = row_norms(t_e, USER).withColumnRenamed(USER, "test_user_id").withColumnRenamed("norm", "t_norm")
     u_n = row_norms(r_e, USER).withColumnRenamed("norm", "u_norm")
-    dots = (
-        t_e.select(F.col(USER).alias("test_user_id"), ITEM, F.col(RATING).alias("tr"))
-        .join(r_e.select(USER, ITEM, F.col(RATING).alias("ur")), ITEM)
-        .groupBy("test_user_id", USER)
-        .agg(F.sum(F.col("tr") * F.col("ur")).alias("dot"))
+    shared = salted_join(
+        r_e.select(USER, ITEM, F.col(RATING).alias("ur")),
+        t_e.select(F.col(USER).alias("test_user_id"), ITEM, F.col(RATING).alias("tr")),
+        [ITEM],
+        salts,
+        salt_from=[USER],
     )
+    dots = shared.groupBy("test_user_id", USER).agg(F.sum(F.col("tr") * F.col("ur")).alias("dot"))
     sims = dots.join(t_n, "test_user_id").join(u_n, USER)
     sim = F.col("dot") / (F.col("t_norm") * F.col("u_norm"))
     return sims.select("test_user_id", USER, sim.alias("similarity")).where(F.col("similarity") > 0)
