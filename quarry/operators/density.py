@@ -106,6 +106,7 @@ def _prepare(points: DataFrame, eps: float, min_samples: int, dims: list[int]):
     neighbourhood pairs."""
     # Stages below are read several times each; writing them to the shared checkpoint
     # folder keeps every stage computed once and the plans short.
+    points = materialize(points.select("subspace", "id", "x"), "dbscan-input")
     std = materialize(standardize(points).select("subspace", "id", "z"), "dbscan-points")
     # Collapse identical standardised points: (subspace, pid) names one weighted point.
     members = std

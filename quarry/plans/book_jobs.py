@@ -24,9 +24,16 @@ EPS = 0.5
 MIN_SAMPLES = 5
 
 
-def books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct book listings, every listing field as text."""
-    return read_table(spark, tables_dir, "books").dropDuplicates(["book_id"])
+def books(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct book listings, every listing field as text.
+
+    Repeated listings are identical copies, so a hash ``distinct`` over the requested
+    columns (with ``book_id``) leaves one row per book without sorting.
+    """
+    df = read_table(spark, tables_dir, "books")
+    if columns is not None:
+        df = df.select("book_id", *[c for c in columns if c != "book_id"])
+    return df.distinct()
 
 
 def parse_numbers(df: DataFrame) -> DataFrame:
@@ -49,19 +56,19 @@ def type_codes(df: DataFrame) -> DataFrame:
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(book_id, price, number_of_pages, rating, reviews, type_code)`` per distinct book."""
-    df = parse_numbers(books(spark, tables_dir))
+    df = parse_numbers(books(spark, tables_dir, NUMERIC + ["type"]))
     codes = type_codes(df).select("type", "type_code")
     return df.join(F.broadcast(codes), "type", "left").select("book_id", *FEATURES)
 
 
 def book_numeric_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbers parsed from the listing text, one row per book."""
-    return parse_numbers(books(spark, tables_dir)).select("book_id", *NUMERIC)
+    return parse_numbers(books(spark, tables_dir, NUMERIC)).select("book_id", *NUMERIC)
 
 
 def book_type_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The binding-type code mapping with first book and number of books per type."""
-    return type_codes(books(spark, tables_dir))
+    return type_codes(books(spark, tables_dir, ["type"]))
 
 
 def book_standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +84,7 @@ def book_standardized_features(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _numeric_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = parse_numbers(books(spark, tables_dir))
+    df = parse_numbers(books(spark, tables_dir, NUMERIC))
     return prof.to_long(df, ["book_id"], {c: c for c in NUMERIC})
 
 
