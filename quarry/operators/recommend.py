@@ -279,6 +279,22 @@ def latent_scores(rows: DataFrame, factors: DataFrame, users: DataFrame, n_candi
     return complete_scores(users, scores, n_candidates)
 
 
+def positional_rows(train: DataFrame, users: DataFrame) -> DataFrame:
+    """Training rows paired with ``users`` by rank: the i-th smallest user id of ``users``
+    gets the row of the i-th smallest training user id, under the former's id.
+
+    Only as many training users as there are ``users`` are ranked (a top-k over the
+    distinct training ids), so no window ever spans all users.
+    """
+    n = users.count()
+    ranked_users = users.orderBy(USER).limit(n).withColumn("_rank", F.row_number().over(Window.orderBy(USER)))
+    first_train = train.select(USER).distinct().orderBy(USER).limit(n)
+    ranked_train = first_train.withColumn("_rank", F.row_number().over(Window.orderBy(USER)))
+    pairs = ranked_users.select(F.col(USER).alias("_target"), "_rank").join(ranked_train, "_rank")
+    rows = train.join(F.broadcast(pairs.select(USER, "_target")), USER)
+    return rows.select(F.col("_target").alias(USER), ITEM, RATING)
+
+
 def top_k(scores: DataFrame, k: int = 5, by: list[str] | None = None) -> DataFrame:
     """Best ``k`` by score (compared to 9 decimal places), ties by business id descending;
     ``rank`` 1 is best. ``by`` ranks within each group instead of overall."""

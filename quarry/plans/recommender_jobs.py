@@ -115,24 +115,41 @@ def _factors(spark: SparkSession, tables_dir: str, k: int = RANK) -> DataFrame:
     return rec.truncated_svd(training(spark, tables_dir), k)[1]
 
 
-def latent_scores(spark: SparkSession, tables_dir: str, k: int = RANK) -> DataFrame:
-    """Latent scores of every candidate for every held-out user: ``r_t V V^T``."""
+def latent_scores(spark: SparkSession, tables_dir: str, k: int = RANK, latent: str = "projected") -> DataFrame:
+    """Latent scores of every candidate for every held-out user: ``r_t V V^T``.
+
+    ``latent="positional"`` instead reconstructs the training row at the held-out
+    user's rank (by ``user_id``), which ignores the held-out user's own visits.
+    """
     factors = _factors(spark, tables_dir, k)
-    return rec.latent_scores(held_out(spark, tables_dir), factors, held_out_users(spark, tables_dir), N_CANDIDATES)
+    users = held_out_users(spark, tables_dir)
+    if latent == "projected":
+        rows = held_out(spark, tables_dir)
+    elif latent == "positional":
+        rows = rec.positional_rows(training(spark, tables_dir), users)
+    else:
+        raise ValueError(f"unknown latent mode {latent!r}; expected 'projected' or 'positional'")
+    return rec.latent_scores(rows, factors, users, N_CANDIDATES)
 
 
-def ensemble_scores(spark: SparkSession, tables_dir: str, k: int = RANK) -> DataFrame:
+def ensemble_scores(spark: SparkSession, tables_dir: str, k: int = RANK, latent: str = "projected") -> DataFrame:
     """User-based, item-based and latent scores per held-out user and candidate, and
     their plain mean (no rescaling)."""
     keys = ["user_id", "business_id"]
     user = user_based_scores(spark, tables_dir).withColumnRenamed("score", "user_score")
     item = item_based_holdout_scores(spark, tables_dir).withColumnRenamed("score", "item_score")
-    latent = latent_scores(spark, tables_dir, k).withColumnRenamed("score", "latent_score")
+    latent = latent_scores(spark, tables_dir, k, latent).withColumnRenamed("score", "latent_score")
     joined = user.join(item, keys).join(latent, keys)
     mean = (F.col("user_score") + F.col("item_score") + F.col("latent_score")) / 3.0
     return joined.select(*keys, "user_score", "item_score", "latent_score", mean.alias("score"))
 
 
+def ensemble_positional_scores(spark: SparkSession, tables_dir: str, k: int = RANK) -> DataFrame:
+    """Ensemble scores with the latent term taken from the training row at each held-out
+    user's rank, as the original batch script computed it (kept for comparison)."""
+    return ensemble_scores(spark, tables_dir, k, latent="positional")
+
+
 def ensemble_top5_per_user(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The five best candidates per held-out user by ensemble score, with names."""
     scores = ensemble_scores(spark, tables_dir).select("user_id", "business_id", "score")

@@ -11,6 +11,7 @@ from support import data_dir
 MODULES = [text_jobs, survey_jobs, screen_time_jobs, sensor_jobs, book_jobs, recommender_jobs]
 # Jobs that fit models or iterate while being built are covered by their own tests.
 EAGER = {
+    "ensemble_positional_scores",
     "book_pair_density_outliers",
     "book_triple_density_outliers",
     "book_cluster_labels",

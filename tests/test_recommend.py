@@ -96,3 +96,21 @@ def test_single_user_top_five(spark):
         best = sorted(range(100), key=lambda c: (-round(s[c], 9), -c))[:5]
         assert [b for b, _ in got] == best
         assert [v for _, v in got] == pytest.approx([s[c] for c in best], abs=1e-9)
+
+
+def test_positional_latent_uses_training_rows_by_rank(spark):
+    d = data_dir("sf0.001")
+    train_cells = [tuple(r) for r in spark.read.parquet(f"{d}/user_business.parquet").collect()]
+    test_raw = [tuple(r) for r in spark.read.parquet(f"{d}/test_user_business.parquet").collect()]
+    users, R = dense_matrix(train_cells)
+    tusers = sorted({u for u, _, _ in test_raw})
+    vals, vecs = np.linalg.eigh(R.T @ R)
+    V = vecs[:, np.argsort(vals)[::-1][:10]]
+    expected = (R[: len(tusers)] @ V @ V.T)[:, :100]
+    pos = {u: n for n, u in enumerate(tusers)}
+    got = jobs.ensemble_positional_scores(spark, d).collect()
+    assert len(got) == 100 * len(tusers)
+    for r in got:
+        assert r.latent_score == pytest.approx(expected[pos[r.user_id], r.business_id], abs=1e-7)
+    with pytest.raises(ValueError):
+        jobs.latent_scores(spark, d, latent="other")
