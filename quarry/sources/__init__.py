@@ -8,6 +8,7 @@ from quarry.sources.readers import (
     read_lookup,
     read_matrix,
     read_table,
+    spread,
     table_path,
 )
 from quarry.sources.writers import pair_lines, write_csv, write_lines, write_ordered_lines, write_pairs
@@ -21,6 +22,7 @@ __all__ = [
     "read_lookup",
     "read_matrix",
     "read_table",
+    "spread",
     "table_path",
     "write_csv",
     "write_lines",

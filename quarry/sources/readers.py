@@ -21,6 +21,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the cluster's parallelism) when its
+    scan yields fewer, so CPU-heavy per-row work (regular expressions, tokenising) uses
+    every core. A scan that already has enough splits is returned unchanged: on large
+    inputs this adds no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, column ``text``; lines are kept exactly, without the newline."""
     return spark.read.text(path).withColumnRenamed("value", "text")
