@@ -61,6 +61,7 @@ def chi_square_test(table: DataFrame, a: str, b: str, n: str = "n", yates: bool
         F.sum("obs").alias("total"),
         ((F.countDistinct(a) - 1) * (F.countDistinct(b) - 1)).alias("dof"),
     )
+    # Margins have one row per level of a categorical column.
     full = attach_row(cells.join(F.broadcast(rows), a).join(F.broadcast(cols), b), totals)
     exp = F.col("row_total") * F.col("col_total") / F.col("total")
     dev = F.abs(F.col("obs") - exp)
@@ -81,6 +82,7 @@ def expected_counts(table: DataFrame, a: str, b: str, n: str = "n") -> DataFrame
     rows = cells.groupBy(a).agg(F.sum(n).alias("_row"))
     cols = cells.groupBy(b).agg(F.sum(n).alias("_col"))
     total = cells.agg(F.sum(n).alias("_total"))
+    # Margins have one row per level of a categorical column.
     full = attach_row(cells.join(F.broadcast(rows), a).join(F.broadcast(cols), b), total)
     expected = F.col("_row").cast("double") * F.col("_col") / F.col("_total")
     return full.select(a, b, n, expected.alias("expected"))

@@ -291,7 +291,7 @@ def positional_rows(train: DataFrame, users: DataFrame) -> DataFrame:
     first_train = train.select(USER).distinct().orderBy(USER).limit(n)
     ranked_train = first_train.withColumn("_rank", F.row_number().over(Window.orderBy(USER)))
     pairs = ranked_users.select(F.col(USER).alias("_target"), "_rank").join(ranked_train, "_rank")
-    rows = train.join(F.broadcast(pairs.select(USER, "_target")), USER)
+    rows = train.join(pairs.select(USER, "_target"), USER)
     return rows.select(F.col("_target").alias(USER), ITEM, RATING)
 
 

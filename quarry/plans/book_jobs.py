@@ -58,6 +58,7 @@ def features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(book_id, price, number_of_pages, rating, reviews, type_code)`` per distinct book."""
     df = parse_numbers(books(spark, tables_dir, NUMERIC + ["type"]))
     codes = type_codes(df).select("type", "type_code")
+    # One row per distinct binding type.
     return df.join(F.broadcast(codes), "type", "left").select("book_id", *FEATURES)
 
 

@@ -36,7 +36,10 @@ def held_out_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Business display names by id (names are not unique; always join on the id)."""
+    """Business display names by id (names are not unique; always join on the id).
+
+    The business catalogue does not grow with the visit tables, so it is broadcast.
+    """
     return read_table(spark, tables_dir, "businesses").select("business_id", "name")
 
 

@@ -199,6 +199,7 @@ def actual_screen_time_report(
     )
     t = pooled_t(F.lit(float(n)), F.lit(float(mean)), F.lit(float(sd) ** 2), F.col("n"), F.col("mean"), F.col("var"))
     dof = (F.lit(n) + F.col("n") - 2).cast("long")
+    # One row per fill method.
     out = moments.join(F.broadcast(fill_rows), "method").select(
         "method",
         "fill_value",
