@@ -114,3 +114,15 @@ def test_positional_latent_uses_training_rows_by_rank(spark):
         assert r.latent_score == pytest.approx(expected[pos[r.user_id], r.business_id], abs=1e-7)
     with pytest.raises(ValueError):
         jobs.latent_scores(spark, d, latent="other")
+
+
+def test_distributed_svd_path_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    mat = (rng.random((40, 25)) < 0.3).astype(int)
+    train = cells(spark, matrix_cells(mat))
+    sigma, factors = rec.truncated_svd(train, k=4, max_gram_items=0)
+    expected = np.linalg.svd(mat.astype(float), compute_uv=False)[:4]
+    assert [r.sigma for r in sigma.orderBy("component").collect()] == pytest.approx(expected, abs=1e-6)
+    exact, _ = rec.truncated_svd(train, k=4)
+    assert [r.sigma for r in exact.orderBy("component").collect()] == pytest.approx(expected, abs=1e-9)
+    assert factors.count() == 4 * len({c for row in mat for c, v in enumerate(row) if v})
