@@ -37,3 +37,12 @@ def test_format_choice_is_case_insensitive_and_checked(spark, scratch):
     assert read_any(spark, path, "CSV").collect()[0].asDict() == {"A": "1", "B": "x"}
     with pytest.raises(ValueError):
         read_any(spark, path, "avro")
+
+
+def test_spread_only_repartitions_small_scans(spark):
+    from quarry.sources import spread
+
+    one = spark.range(100).coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(8)
+    assert spread(many, 4) is many
