@@ -192,7 +192,7 @@ def noise_points(
     return members.join(noise_z.select("subspace", "z"), ["subspace", "z"], "left_semi").select("subspace", "id")
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100, jumps: int = 1) -> DataFrame:
     """Connected components of an undirected graph per subspace.
 
     ``nodes`` is ``(subspace, node)``, ``edges`` is ``(subspace, a, b)``. Returns
@@ -209,10 +209,12 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
         via = sym.join(labels.select("subspace", F.col("node").alias("b"), F.col("label").alias("nl")), ["subspace", "b"])
         cand = via.select("subspace", F.col("a").alias("node"), F.col("nl").alias("label")).unionByName(labels)
         hooked = cand.groupBy("subspace", "node").agg(F.min("label").alias("label"))
-        parent = hooked.select("subspace", F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = hooked.join(parent, ["subspace", "label"], "left").select(
-            "subspace", "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
+        jumped = hooked
+        for _ in range(jumps):
+            parent = jumped.select("subspace", F.col("node").alias("label"), F.col("label").alias("pl"))
+            jumped = jumped.join(parent, ["subspace", "label"], "left").select(
+                "subspace", "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
+            )
         jumped = materialize(jumped, "components-labels")
         changed = (
             jumped.join(labels.select("subspace", "node", F.col("label").alias("old")), ["subspace", "node"])

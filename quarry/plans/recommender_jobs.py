@@ -148,8 +148,9 @@ def ensemble_scores(spark: SparkSession, tables_dir: str, k: int = RANK, latent:
 
 
 def ensemble_positional_scores(spark: SparkSession, tables_dir: str, k: int = RANK) -> DataFrame:
-    """Ensemble scores with the latent term taken from the training row at each held-out
-    user's rank, as the original batch script computed it (kept for comparison)."""
+    """Ensemble scores whose latent term is the training row at each held-out user's rank
+    by ``user_id`` (a positional pairing of the two user lists), for comparison with the
+    projected default."""
     return ensemble_scores(spark, tables_dir, k, latent="positional")
 
 
