@@ -8,6 +8,7 @@ Listings repeated whole share ``book_id`` and count once.
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,3 +169,22 @@ def book_outlier_consensus(
         F.coalesce("noise_subspaces", F.lit(0)).alias("noise_subspaces"),
         F.coalesce("iqr_features", F.lit(0)).alias("iqr_features"),
     )
+
+
+@dataclass
+class DensityOutlierReport:
+    """Noise points of one family of subspaces and the type-code mapping they used."""
+
+    noise: DataFrame
+    type_codes: DataFrame
+
+
+def run_density_outliers(
+    spark: SparkSession, tables_dir: str, size: int, eps: float = EPS, min_samples: int = MIN_SAMPLES
+) -> DensityOutlierReport:
+    """The density outlier job for feature pairs (``size`` 2) or triples (3): the noise
+    points with unscaled values, and the binding-type codes used as the fifth feature."""
+    return DensityOutlierReport(
+        noise=_noise_report(spark, tables_dir, size, eps, min_samples),
+        type_codes=book_type_codes(spark, tables_dir),
+    )

@@ -7,6 +7,8 @@ spellings into NULL, so the statistics below only ever see valid values.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,3 +246,53 @@ def filled_screen_time_histograms(spark: SparkSession, tables_dir: str, seed: in
     valid = individuals(spark, tables_dir).select("person_id", F.lit("valid").alias("series"), F.col("actual").alias("value"))
     long = valid.unionByName(_filled_long(spark, tables_dir, seed))
     return prof.equal_width_histogram(long, group="series", bins=bins)
+
+
+@dataclass
+class ActualScreenTimeProfile:
+    """Everything the actual-screen-time job reports, as lazy DataFrames."""
+
+    missing_rows: DataFrame
+    histogram: DataFrame
+    outlier_count: DataFrame
+    skewness: DataFrame
+    filled: DataFrame
+    report: DataFrame
+
+
+def run_actual_screen_time_profile(spark: SparkSession, tables_dir: str, seed: int = SEED) -> ActualScreenTimeProfile:
+    """The actual-screen-time job: ids of missing rows, a histogram of valid values, the
+    IQR outlier count, skewness and direction, the three filled columns beside the
+    original, and the per-method report with its t-tests."""
+    long = _long(spark, tables_dir).where(F.col("feature") == "actual")
+    filled = imp.impute_all(individuals(spark, tables_dir), "actual", seed).select(
+        "person_id", ACTUAL, "median_fill", "mean_fill", "random_fill"
+    )
+    return ActualScreenTimeProfile(
+        missing_rows=screen_time_missing_rows(spark, tables_dir).where(F.col("feature") == "actual"),
+        histogram=prof.equal_width_histogram(long),
+        outlier_count=prof.iqr_outliers(long).groupBy("feature").agg(F.count(F.lit(1)).alias("outliers")),
+        skewness=prof.skewness(long),
+        filled=filled,
+        report=actual_screen_time_report(spark, tables_dir, seed),
+    )
+
+
+@dataclass
+class PerceivedScreenTimeProfile:
+    """Everything the perceived-screen-time job reports, as lazy DataFrames."""
+
+    histogram: DataFrame
+    table: DataFrame
+    report: DataFrame
+
+
+def run_perceived_screen_time_profile(spark: SparkSession, tables_dir: str, k: float = 1.0) -> PerceivedScreenTimeProfile:
+    """The perceived-screen-time job: a histogram of valid values, the contingency table
+    of missingness against intense use with expected counts, and the one-row report."""
+    long = _long(spark, tables_dir).where(F.col("feature") == "perceived")
+    return PerceivedScreenTimeProfile(
+        histogram=prof.equal_width_histogram(long),
+        table=missing_vs_intense_expected(spark, tables_dir, k),
+        report=perceived_screen_time_report(spark, tables_dir, k),
+    )

@@ -59,3 +59,11 @@ def test_offsets_cover_every_reachable_cell():
         assert [0] * d in offs
         assert all(sum(max(abs(v) - 1, 0) ** 2 for v in o) <= d for o in offs)
         assert len(offs) == 5**d
+
+
+def test_density_report_carries_type_codes(spark):
+    d = data_dir("sf0.001")
+    report = book_jobs.run_density_outliers(spark, d, 2)
+    codes = report.type_codes.collect()
+    assert sorted(r.type_code for r in codes) == list(range(len(codes)))
+    assert {r.subspace.count(",") for r in report.noise.collect()} <= {1}

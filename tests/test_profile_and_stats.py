@@ -119,3 +119,23 @@ def test_imputation_fills_only_missing_values(spark):
     assert imp.seeded_uniform(3) == imp.seeded_uniform(3)
     with pytest.raises(ValueError):
         imp.impute(df, "v", "mode")
+
+
+def test_screen_time_profiles_hold_every_report(spark):
+    from quarry.plans import screen_time_jobs as jobs
+    from support import data_dir
+
+    d = data_dir("odd")
+    actual = jobs.run_actual_screen_time_profile(spark, d)
+    people = jobs.individuals(spark, d)
+    n_valid = people.where("actual IS NOT NULL").count()
+    assert sum(r.n for r in actual.histogram.collect()) == n_valid
+    assert actual.missing_rows.count() == people.count() - n_valid
+    assert actual.filled.count() == people.count()
+    assert actual.filled.where("median_fill IS NULL OR mean_fill IS NULL OR random_fill IS NULL").count() == 0
+    assert {r.method for r in actual.report.collect()} == {"median", "mean", "random"}
+    perceived = jobs.run_perceived_screen_time_profile(spark, d)
+    table = perceived.table.collect()
+    assert sum(r.n for r in table) == n_valid
+    assert sum(r.expected for r in table) == pytest.approx(n_valid)
+    assert perceived.report.count() == 1
