@@ -129,10 +129,12 @@ def _prepare(points: DataFrame, eps: float, min_samples: int, dims: list[int]):
         "cell",
         F.explode(_offsets_for(F.size("z"), dims)).alias("off"),
     ).withColumn("ncell", F.zip_with("cell", "off", lambda a, b: a + b))
+    eps2 = eps * eps
+    # Only cells whose box comes within eps of this point can hold neighbours.
+    near = near.where(_min_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2)
     near = near.join(
         cells.select("subspace", F.col("cell").alias("ncell"), "cell_n", "dense"), ["subspace", "ncell"]
     )
-    eps2 = eps * eps
     # A dense cell wholly within eps of the point counts as a block, without pairing.
     whole = near.where(F.col("dense") & (_max_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2))
     partial = near.where(
