@@ -49,7 +49,12 @@ def skew_direction(skew: Column) -> Column:
 
 
 def pooled_t(n_a: Column, mean_a: Column, var_a: Column, n_b: Column, mean_b: Column, var_b: Column) -> Column:
-    """Student's two-sample t with pooled sample variance, positive when ``a`` is larger."""
-    dof = n_a + n_b - 2
-    s2 = ((n_a - 1) * var_a + (n_b - 1) * var_b) / dof
-    return (mean_a - mean_b) / F.sqrt(s2 * (1.0 / n_a + 1.0 / n_b))
+    """Student's two-sample t with pooled sample variance, positive when ``a`` is larger.
+
+    NULL instead of an error when a side is empty, there are no degrees of freedom, or
+    both sides are constant.
+    """
+    dof = (n_a + n_b - 2).cast("double")
+    s2 = F.try_divide((n_a - 1) * var_a + (n_b - 1) * var_b, dof)
+    scale = F.try_add(F.try_divide(F.lit(1.0), n_a.cast("double")), F.try_divide(F.lit(1.0), n_b.cast("double")))
+    return F.try_divide(mean_a - mean_b, F.sqrt(s2 * scale))

@@ -139,3 +139,14 @@ def test_screen_time_profiles_hold_every_report(spark):
     assert sum(r.n for r in table) == n_valid
     assert sum(r.expected for r in table) == pytest.approx(n_valid)
     assert perceived.report.count() == 1
+
+
+def test_t_tests_give_null_instead_of_failing(spark):
+    only_b = spark.createDataFrame([(1.0, False), (2.0, False), (4.0, False)], "v double, a boolean")
+    r = tests.t_test_groups(only_b, "v", "a").first()
+    assert (r.n_a, r.t, r.p) == (0, None, None)
+    flat = spark.createDataFrame([(2.0, True), (2.0, True), (2.0, False), (2.0, False)], "v double, a boolean")
+    assert tests.t_test_groups(flat, "v", "a").first().t is None
+    empty = spark.createDataFrame([(None,)], "v double")
+    r = tests.t_test_against_moments(empty, "v").first()
+    assert (r.n_b, r.t, r.p) == (0, None, None)
