@@ -32,7 +32,7 @@ def jobs():
             required = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
             if (
                 fn.__module__ == module.__name__
-                and not name.startswith("_")
+                and not name.startswith(("_", "run_"))
                 and params[:2] == ["spark", "tables_dir"]
                 and len(required) == 2
                 and name not in EAGER
