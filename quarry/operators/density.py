@@ -112,9 +112,7 @@ def _prepare(points: DataFrame, eps: float, min_samples: int, dims: list[int]):
     members = std
     distinct = std.groupBy("subspace", "z").agg(F.min("id").alias("pid"), F.count(F.lit(1)).alias("w"))
     side = F.lit(eps) / F.sqrt(F.size("z").cast("double"))
-    pts = distinct.withColumns(
-        {"side": side, "cell": F.transform("z", lambda v: F.floor(v / (F.lit(eps) / F.sqrt(F.size("z").cast("double")))))}
-    )
+    pts = distinct.withColumn("side", side).withColumn("cell", F.transform("z", lambda v: F.floor(v / F.col("side"))))
     pts = materialize(pts, "dbscan-weighted")
     cells = pts.groupBy("subspace", "cell").agg(F.sum("w").alias("cell_n"), F.first("side").alias("side"))
     cells = materialize(cells.withColumn("dense", F.col("cell_n") >= min_samples), "dbscan-cells")
@@ -136,11 +134,9 @@ def _prepare(points: DataFrame, eps: float, min_samples: int, dims: list[int]):
         cells.select("subspace", F.col("cell").alias("ncell"), "cell_n", "dense"), ["subspace", "ncell"]
     )
     # A dense cell wholly within eps of the point counts as a block, without pairing.
-    whole = near.where(F.col("dense") & (_max_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2))
-    partial = near.where(
-        ~(F.col("dense") & (_max_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2))
-        & (_min_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2)
-    )
+    is_block = F.col("dense") & (_max_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2)
+    whole = near.where(is_block)
+    partial = near.where(~is_block)
     others = pts.select(
         "subspace", F.col("cell").alias("ncell"), F.col("pid").alias("qid"), F.col("z").alias("qz"), F.col("w").alias("qw")
     )
