@@ -28,7 +28,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quarry.session import materialize
@@ -196,7 +196,8 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100, jumps
     ``nodes`` is ``(subspace, node)``, ``edges`` is ``(subspace, a, b)``. Returns
     ``(subspace, node, label)`` with ``label`` the smallest node of the component. Each
     round takes the minimum label over neighbours, then jumps each label to its own
-    label's label; the state is checkpointed every round so lineage stays short.
+    label's label; the labels are written to the checkpoint folder every round so lineage
+    stays short, and the number of changed labels is observed during that write.
     """
     sym = edges.select("subspace", "a", "b").unionByName(
         edges.select("subspace", F.col("b").alias("a"), F.col("a").alias("b"))
@@ -213,15 +214,15 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100, jumps
             jumped = jumped.join(parent, ["subspace", "label"], "left").select(
                 "subspace", "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
             )
-        jumped = materialize(jumped, "components-labels")
-        changed = (
-            jumped.join(labels.select("subspace", "node", F.col("label").alias("old")), ["subspace", "node"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        # Count changed labels while the round is written (no separate job).
+        old = labels.select("subspace", "node", F.col("label").alias("_old"))
+        watch = Observation("changed")
+        observed = jumped.join(old, ["subspace", "node"]).observe(
+            watch, F.count_if(F.col("label") != F.col("_old")).alias("changed")
         )
+        jumped = materialize(observed.drop("_old"), "components-labels")
         labels = jumped
-        if changed == 0:
+        if watch.get["changed"] == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
