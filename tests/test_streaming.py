@@ -56,8 +56,9 @@ def test_sensor_landing_and_gaps_exactly_once(spark, scratch):
     assert sorted(r.reading_id for r in landed.collect()) == [1, 2, 3, 4, 5]
     gaps = {r.uuid: r.low_battery_minutes for r in jobs.read_low_battery_gaps(spark, loc_gaps.output_dir).collect()}
     assert gaps == {"u1": 2}
-    # A later low-battery reading with a location takes u1 out; u3 enters.
-    third = [reading(6, "u1", 5, 0.05, 7.5), reading(7, "u3", 6, 0.1, None)]
+    # A later low-battery reading with a location takes u1 out; u3 enters. These arrive
+    # after reading 4 (the stream is in arrival order).
+    third = [reading(6, "u1", 5, 0.05, 7.5, late_days=3), reading(7, "u3", 6, 0.1, None, late_days=3)]
     spark.createDataFrame(third, SENSOR_MINUTES).coalesce(1).write.mode("append").parquet(src)
     jobs.run_low_battery_gaps(spark, loc_gaps)
     gaps = {r.uuid: r.low_battery_minutes for r in jobs.read_low_battery_gaps(spark, loc_gaps.output_dir).collect()}
