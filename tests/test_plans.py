@@ -63,3 +63,14 @@ def test_filters_reach_the_scan(spark, capsys):
 def test_only_needed_columns_are_read(spark, capsys):
     plan = plan_of(text_jobs.unigram_counts(spark, data_dir("sf0.001")), capsys)
     assert "ReadSchema: struct<text:string>" in plan
+
+
+def test_gap_fill_shuffles_rows_by_user_and_segment(spark, capsys):
+    plan = plan_of(sensor_jobs.location_fill_comparison(spark, data_dir("sf0.001")), capsys)
+    row_shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert row_shuffles and all("_seg" in line for line in row_shuffles)
+
+
+def test_survey_join_is_salted(spark, capsys):
+    plan = plan_of(survey_jobs.survey_etl_job(spark, data_dir("sf0.001")), capsys)
+    assert "_salt" in plan and "xxhash64" in plan
