@@ -58,8 +58,18 @@ def materialize(df, name: str):
 
     Cuts lineage like a reliable checkpoint, but computes the plan a single time and
     keeps the stage on storage every executor can reach, so a lost executor costs a
-    re-read rather than a recomputation of all earlier stages.
+    re-read rather than a recomputation of all earlier stages. The table is removed when
+    the application ends.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    delete_on_exit(spark, path)
+    return spark.read.parquet(path)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove ``path``, which this run has just made, when the application ends."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
