@@ -14,14 +14,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quarry.session import materialize
 
 
-def add_partition_starts(df: DataFrame, part: str, within: str, value: str, out: str) -> DataFrame:
+def add_partition_starts(df: DataFrame, part: str, within: str, totals: DataFrame, out: str) -> DataFrame:
     """Turn totals counted within each partition into totals over the whole table.
 
-    ``part`` numbers the partitions in order and ``within`` is the sum of ``value`` over
-    the rows before a row in its partition. Only one row for each partition is summed up
-    in a single task.
+    ``part`` numbers the partitions in order, ``within`` is the sum over the rows before a
+    row in its partition, and ``totals`` has each ``part`` with its ``_total``. Only these
+    totals, one for each partition, are summed up in a single task.
     """
-    totals = df.groupBy(part).agg(F.sum(value).alias("_total"))
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(part, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
     return df.join(starts, part).withColumn(out, F.col("_start") + F.col(within)).drop("_start", part, within)
@@ -49,4 +48,5 @@ def running_totals(df: DataFrame, order: list[str | Column], value: str, out: st
 
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     counted = materialize(ordered.mapInArrow(add_up, schema), "running-totals")
-    return add_partition_starts(counted, "_part", "_within", value, out)
+    totals = counted.groupBy("_part").agg(F.sum(value).alias("_total"))
+    return add_partition_starts(counted, "_part", "_within", totals, out)
