@@ -25,7 +25,7 @@ class Encoder:
     ``remembered`` of them. Special tokens written out in a text count as ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
