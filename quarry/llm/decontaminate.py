@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_rows
+from quarry.llm.tables import drop_documents, map_rows
 from quarry.session import materialize
 
 CELL = 16  # words between the starts of passages; a passage spans two cells
@@ -258,4 +258,4 @@ def find_benchmark_passages(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all columns, without documents that hold a benchmark item. Rows with a null id stay."""
-    return docs.join(find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return drop_documents(docs, find_benchmark_passages(docs, benchmark))

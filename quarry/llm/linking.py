@@ -11,7 +11,17 @@ from quarry.operators.components import connected_components
 from quarry.session import materialize
 
 
-def group_linked(buckets: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _rest_of_buckets(placed: DataFrame) -> DataFrame:
+    """Each item that lies apart from its bucket's drawn member, with all others of the bucket."""
+    apart = placed.where("g != pg").select("key", F.col("id").alias("other"), F.col("g").alias("og"))
+    return apart.join(placed.where("id != pivot"), "key").where("g != og and (g = pg or id < other)").select("id", "other")
+
+
+def group_linked(
+    buckets: DataFrame,
+    verify: Callable[[DataFrame, DataFrame], DataFrame],
+    remaining: Callable[[DataFrame], DataFrame] = _rest_of_buckets,
+) -> DataFrame:
     """``(node, component)`` of all items linked to another one; ``component`` is the smallest.
 
     ``buckets`` is ``(key, id)``: items that share a key may be linked. ``verify`` takes
@@ -22,6 +32,10 @@ def group_linked(buckets: DataFrame, verify: Callable[[DataFrame, DataFrame], Da
     bucket. Groups of similar items grow together through that. Members that still lie in
     another group than the drawn one are then compared with the rest of the bucket, so no
     link between two groups is missed, and members of one group need no further pairs.
+
+    ``remaining`` can list these last pairs ``(id, other)`` in a way that knows the items. It
+    gets ``(key, id, pivot, g, pg)``: the members of buckets where some lie apart, with
+    their own group and that of the drawn member.
     """
     drawn = F.struct(F.xxhash64("key", "id").alias("h"), F.col("id"))
     crowds = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(drawn)["id"].alias("pivot")).where("n > 1")
@@ -36,8 +50,8 @@ def group_linked(buckets: DataFrame, verify: Callable[[DataFrame, DataFrame], Da
     placed = crowded.where("n > 2").join(group_of("id", "g"), "id", "left").join(group_of("pivot", "pg"), "pivot", "left")
     placed = placed.select("key", "id", "pivot", F.coalesce("g", "id").alias("g"), F.coalesce("pg", "pivot").alias("pg"))
     placed = materialize(placed, "bucket-groups")
-    apart = placed.where("g != pg").select("key", F.col("id").alias("other"), F.col("g").alias("og"))
-    rest = apart.join(placed.where("id != pivot"), "key").where("g != og and (g = pg or id < other)")
+    open_keys = placed.where("g != pg").select("key").distinct()
+    rest = remaining(placed.join(open_keys, "key", "left_semi"))
     more = materialize(verify(ordered(rest, "id", "other"), ids), "bucket-links")
     if more.isEmpty():
         return groups

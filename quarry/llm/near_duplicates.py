@@ -14,11 +14,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.linking import group_linked
-from quarry.llm.tables import map_rows
+from quarry.llm.tables import drop_documents, map_rows, split_by_key
 from quarry.session import materialize
 
 BANDS, ROWS = 20, 4
@@ -104,6 +104,25 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def pairs_by_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(id, other)`` of different groups that can still reach ``similarity``.
+
+    Two sets that similar share one of their rarest shingles: with shingles in order of
+    frequency, one of the first n - ceil(similarity * n) + 1 of each. A strongly edited copy
+    begins with shingles of its own, so it is not compared with a large group at all.
+    """
+    texts = placed.groupBy("id").agg(F.min("g").alias("g"), F.max(F.col("g") != F.col("pg")).alias("apart"))
+    rows = texts.join(sets.withColumnRenamed("row", "id"), "id")
+    rows = rows.select("id", "g", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    rows = materialize(rows, "open-shingles")
+    rows = rows.join(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")), "shingle")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "shingle"))
+    rare = rows.withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1)
+    rare = materialize(rare.where("uses > 1").select("id", "g", "apart", "shingle"), "rare-shingles")
+    apart = rare.where("apart").select("shingle", F.col("id").alias("other"), F.col("g").alias("og"))
+    return apart.join(rare, "shingle").where("g != og and (not apart or id < other)").select("id", "other")
+
+
 def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id``, ``class_size`` and ``kept`` for every row of ``docs``.
 
@@ -133,13 +152,18 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame
 
     def verify(pairs: DataFrame, ids: DataFrame) -> DataFrame:
         if not sets:
-            sets.append(materialize(signed.join(ids.withColumnRenamed("id", "row"), "row").select("row", "shingles"), "candidate-sets"))
+            rows = ids.withColumnRenamed("id", "row")
+            likely = split_by_key(signed.select("row", "shingles"), rows, "row")[0]
+            sets.append(materialize(likely.join(rows, "row", "left_semi"), "candidate-sets"))
         side = lambda c: sets[0].select(F.col("row").alias(c), F.col("shingles").alias(f"s{c}"))
         both = F.size(F.array_intersect("sa", "sb"))
         joined = pairs.join(side("a"), "a").join(side("b"), "b")
         return joined.where(both >= similarity * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
-    linked = group_linked(texts.select(F.explode("bands").alias("key"), F.col("row").alias("id")), verify)
+    def remaining(placed: DataFrame) -> DataFrame:
+        return pairs_by_rare_shingles(placed, sets[0], similarity)
+
+    linked = group_linked(texts.select(F.explode("bands").alias("key"), F.col("row").alias("id")), verify, remaining)
     classes = texts.join(linked.withColumnRenamed("node", "row"), "row", "left")
     members = signed.select("doc_id", "same").join(classes.select("same", F.coalesce("component", "row").alias("class")), "same")
     members = materialize(members.select("doc_id", "class"), "class-members")
@@ -153,4 +177,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Rows that share the id of a kept document stay, and so do rows with a null id.
     """
-    return docs.join(group_near_duplicates(docs, similarity).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    return drop_documents(docs, group_near_duplicates(docs, similarity).where("not kept"))

@@ -6,14 +6,41 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarry.session import materialize
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Most rows of the filter that ``split_by_key`` sends to every task, 8 bytes each.
+FILTER_ROWS = 1 << 21
+
+
+def split_by_key(wide: DataFrame, narrow: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``wide`` whose ``key`` may occur in ``narrow``, and those where it cannot.
+
+    Joining only the first part spares long texts a shuffle when few of them have a partner.
+    Keys are told apart by a hash with ``FILTER_ROWS`` values, which bounds what is
+    broadcast; with many more keys than that, most rows land in the first part.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)).alias("_slot")
+    taken = F.broadcast(narrow.select(slot).distinct())
+    marked = wide.withColumn("_slot", slot)
+    return tuple(marked.join(taken, "_slot", how).drop("_slot") for how in ("left_semi", "left_anti"))
+
+
+def drop_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``gone``; rows with a null id stay."""
+    gone = materialize(gone.select("doc_id").distinct(), "dropped-ids")
+    some, others = split_by_key(docs, gone, "doc_id")
+    return others.unionByName(some.join(gone, "doc_id", "left_anti"))
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch: int = 500) -> DataFrame:
     """Run ``rows`` over each partition's rows as tuples, moved in Arrow batches.
 
