@@ -39,7 +39,7 @@ def adjusted_skewness(n: Column, g1: Column, lo: Column, hi: Column) -> Column:
     return (
         F.when(n < 3, F.lit(None).cast("double"))
         .when(lo == hi, F.lit(0.0))
-        .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
+        .otherwise(g1 * F.sqrt(n.cast("double") * (n - 1)) / (n - 2))
     )
 
 

@@ -86,7 +86,10 @@ def fill_gaps(
         F.last(first_g, ignorenulls=True).over(by_seg_desc.rowsBetween(*before)).alias("_carry_next"),
     )
 
-    out = local.join(carry, [key, "_seg"])
+    # NULL keys and segments form series of their own, so they must match each other.
+    carry = carry.withColumnsRenamed({key: "_ckey", "_seg": "_cseg"})
+    same = F.col(key).eqNullSafe(F.col("_ckey")) & F.col("_seg").eqNullSafe(F.col("_cseg"))
+    out = local.join(carry, same).drop("_ckey", "_cseg")
     gpos = F.col("_offset") + F.col("_pos")
     local_prev = F.when(F.col("_prev").isNotNull(), _point(F.col("_offset") + F.col("_prev.pos"), F.col("_prev.v")))
     local_next = F.when(F.col("_next").isNotNull(), _point(F.col("_offset") + F.col("_next.pos"), F.col("_next.v")))

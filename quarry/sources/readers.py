@@ -38,22 +38,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False) -> DataFrame:
-    """CSV with a header row. Without a schema every column is text unless ``infer``."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", infer)
-    return reader.csv(path)
+def columns_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, found by name in any case and any order and cast to its types.
+
+    Values that do not fit the type, and columns that ``df`` lacks, are NULL.
+    """
+    own = {c.lower(): c for c in df.columns}
+    return df.select(
+        *[
+            (df[f"`{own[f.name.lower()]}`"].try_cast(f.dataType) if f.name.lower() in own else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """CSV with a header row. Without a schema every column is text unless ``infer``.
+
+    Set ``multi_line`` where quoted fields hold line breaks; such a file is read by one task.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    raw = reader.option("inferSchema", infer and schema is None).csv(path)
+    return raw if schema is None else columns_by_name(raw, schema)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """One JSON object per line; a trailing comma after each object is accepted."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    raw = spark.read.json(path)
+    return raw if schema is None else columns_by_name(raw, schema)
 
 
 def read_any(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import alpha_tokens, space_tokens, tokens_with_followers
 from quarry.functions.values import nan_to_null
 from quarry.session import scratch_path
+from quarry.sources.readers import table_path
 from quarry.sources.schemas import SENSOR_MINUTES, WIKI_LINES
 
 LOW_BATTERY = 0.20
@@ -101,19 +102,15 @@ def read_bigram_model(spark: SparkSession, output_dir: str) -> DataFrame:
     return pairs.select("w1", "w2", "n", (F.col("n") / F.col("c")).alias("p"))
 
 
-def _unique_readings(spark: SparkSession, loc: StreamLocations, delay: str, max_files: int | None) -> DataFrame:
-    """Readings with repeated deliveries removed across the whole stream.
+def _unique_readings(spark: SparkSession, loc: StreamLocations, max_files: int | None) -> DataFrame:
+    """Readings with repeated deliveries removed across the whole stream, in whatever order
+    they arrive. The state holds every reading id seen, so nothing is ever too late."""
+    return _read_stream(spark, loc, SENSOR_MINUTES, max_files).dropDuplicates(["reading_id"])
 
-    Repeated deliveries are identical, arrival time included, so deduplication state is
-    kept per reading only until the arrival-time watermark passes it by ``delay``.
-    """
-    readings = _read_stream(spark, loc, SENSOR_MINUTES, max_files)
-    return readings.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["reading_id"])
 
-
-def run_sensor_dedup(spark: SparkSession, loc: StreamLocations, delay: str = "6 hours", max_files: int | None = None) -> None:
-    """Land every reading exactly once, however late relative to its measurement time."""
-    _run(_unique_readings(spark, loc, delay, max_files), loc, "append")
+def run_sensor_dedup(spark: SparkSession, loc: StreamLocations, max_files: int | None = None) -> None:
+    """Land every reading exactly once, however late it arrives."""
+    _run(_unique_readings(spark, loc, max_files), loc, "append")
 
 
 def read_landed_readings(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -122,10 +119,10 @@ def read_landed_readings(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_low_battery_gaps(
-    spark: SparkSession, loc: StreamLocations, delay: str = "6 hours", max_files: int | None = None
+    spark: SparkSession, loc: StreamLocations, max_files: int | None = None
 ) -> None:
     """Keep, per user, running counts of low-battery readings and of those with a fix."""
-    readings = _unique_readings(spark, loc, delay, max_files)
+    readings = _unique_readings(spark, loc, max_files)
     low = readings.where(F.col("battery_level") < LOW_BATTERY)
     per_user = low.groupBy("uuid").agg(
         F.count(F.lit(1)).alias("low_battery_minutes"),
@@ -141,11 +138,11 @@ def read_low_battery_gaps(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _locations(spark: SparkSession, tables_dir: str, table: str, name: str) -> StreamLocations:
+    """The table as a stream, whether it is one file or a folder of part files."""
     return StreamLocations(
-        source_dir=tables_dir,
+        source_dir=table_path(tables_dir, table),
         output_dir=scratch_path(spark, f"{name}-output"),
         checkpoint_dir=scratch_path(spark, f"{name}-checkpoint"),
-        pattern=f"{table}.parquet",
     )
 
 

@@ -6,7 +6,7 @@ import os
 from quarry.operators import text as text_ops
 from quarry.sources.schemas import SENSOR_MINUTES, WIKI_LINES
 from quarry.streaming import jobs
-from support import normalise
+from support import data_dir, normalise
 
 # Made-up corpus lines for the test.
 BATCHES = [
@@ -56,10 +56,24 @@ def test_sensor_landing_and_gaps_exactly_once(spark, scratch):
     assert sorted(r.reading_id for r in landed.collect()) == [1, 2, 3, 4, 5]
     gaps = {r.uuid: r.low_battery_minutes for r in jobs.read_low_battery_gaps(spark, loc_gaps.output_dir).collect()}
     assert gaps == {"u1": 2}
-    # A later low-battery reading with a location takes u1 out; u3 enters. These arrive
-    # after reading 4 (the stream is in arrival order).
-    third = [reading(6, "u1", 5, 0.05, 7.5, late_days=3), reading(7, "u3", 6, 0.1, None, late_days=3)]
+    # A later low-battery reading with a location takes u1 out; u3 enters.
+    third = [reading(6, "u1", 5, 0.05, 7.5), reading(7, "u3", 6, 0.1, None)]
     spark.createDataFrame(third, SENSOR_MINUTES).coalesce(1).write.mode("append").parquet(src)
     jobs.run_low_battery_gaps(spark, loc_gaps)
     gaps = {r.uuid: r.low_battery_minutes for r in jobs.read_low_battery_gaps(spark, loc_gaps.output_dir).collect()}
     assert gaps == {"u3": 1}
+
+
+def test_readings_out_of_arrival_order_all_land(spark, scratch):
+    table = os.path.join(scratch, "sensor_minutes.parquet")
+    stored = spark.read.schema(SENSOR_MINUTES).parquet(os.path.join(data_dir("odd"), "sensor_minutes.parquet"))
+    rows = stored.limit(4000).toPandas()
+    for part in range(4):  # newest deliveries first
+        some = rows.sort_values("received_at", ascending=False).iloc[part::4] if part else rows.nlargest(900, "received_at")
+        spark.createDataFrame(some, SENSOR_MINUTES).coalesce(1).write.mode("append").parquet(table)
+    loc = jobs.StreamLocations(table, os.path.join(scratch, "land"), os.path.join(scratch, "ck"))
+    jobs.run_sensor_dedup(spark, loc, max_files=1)
+    landed = [r.reading_id for r in jobs.read_landed_readings(spark, loc.output_dir).select("reading_id").collect()]
+    want = {r.reading_id for r in spark.read.parquet(table).select("reading_id").distinct().collect()}
+    assert len(landed) == len(want) and set(landed) == want
+    assert jobs.streaming_sensor_dedup(spark, scratch).count() == len(want)
