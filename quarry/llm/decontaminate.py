@@ -112,7 +112,7 @@ def term_weights(coded: DataFrame, items: list[Item], size: int, kind: np.dtype,
     """Inverse passage frequency of each term over all documents, less ``common``.
 
     Terms in over about 2 % of the passages thus weigh nothing and cost nothing. Less is taken
-    off where an item would otherwise keep fewer than ``least`` of its words.
+    off where an item's ``least`` rarest words would otherwise lose over half of their weight.
     """
 
     def count(rows: Iterator[tuple]) -> Iterable[tuple]:
@@ -128,16 +128,16 @@ def term_weights(coded: DataFrame, items: list[Item], size: int, kind: np.dtype,
     seen = np.zeros(size)
     for r in found:
         seen[r.term] = r.n
-    rarity = np.maximum(0, np.log((seen[0] - seen + 0.5) / (seen + 0.5)))
-    spare = [np.sort(rarity[i.words])[-least - 1 :][0] for i in items]
+    rarity = np.log1p((seen[0] - seen + 0.5) / (seen + 0.5))
+    spare = [np.sort(rarity[i.words])[-least:][0] / 2 for i in items]
     weights = np.maximum(0, rarity - min([common, *spare]))
     weights[0] = 0
     return weights
 
 
-def latent_space(coded: DataFrame, weights: np.ndarray, rank: int, kind: np.dtype, extra: int = 8) -> np.ndarray:
+def latent_space(coded: DataFrame, items: list[Item], weights: np.ndarray, rank: int, kind: np.dtype, extra: int = 8) -> np.ndarray:
     """A latent vector for each term: leading right singular vectors of the TF-IDF matrix A of
-    all passages, scaled so that passages spread equally in all directions.
+    all passages and the items themselves, scaled so that they spread equally in all directions.
 
     Each task multiplies its passages with a random test matrix and back, A'(A R). The sums
     over tasks have one row for each term of the benchmark, and from them the Nyström
@@ -168,13 +168,16 @@ def latent_space(coded: DataFrame, weights: np.ndarray, rank: int, kind: np.dtyp
     product = np.zeros((size, wide))
     for r in sums.collect():  # at most one row for each term of the benchmark block
         product[r.term] = r.v
+    for i in items:
+        np.add.at(product, i.words, weighted[i.words].sum(0) * weights[i.words][:, None])
     shift = 1e-7 * np.linalg.norm(product) + 1e-12
     product += shift * test
     core = test.T @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, shift))
     left, spread, _ = np.linalg.svd(product @ root, full_matrices=False)
-    return (left[:, :rank] / np.maximum(spread[:rank], 1e-9 * spread[0] + 1e-30) * weights[:, None]).astype(np.float32)
+    real = spread[:rank] > 0.01 * spread[0]  # a small table has fewer directions; the rest is rounding
+    return (left[:, :rank][:, real] / spread[:rank][real] * weights[:, None]).astype(np.float32)
 
 
 def _normal(x: np.ndarray) -> np.ndarray:
@@ -192,7 +195,7 @@ def _search(docs: DataFrame, block: list[Row], rank: int, cosine: float, overlap
             yield doc_id, vocabulary.code(text).astype(kind).tobytes()
 
     coded = materialize(map_rows(docs.select("doc_id", "text"), code, "doc_id long, words binary"), "coded-documents")
-    terms = latent_space(coded, term_weights(coded, items, size, kind), rank, kind)
+    terms = latent_space(coded, items, term_weights(coded, items, size, kind), rank, kind)
     useful = terms.any(1)
     wanted = _normal(np.stack([terms[i.words].sum(0) for i in items])).T if items else np.zeros((terms.shape[1], 0), np.float32)
 
