@@ -176,8 +176,10 @@ def latent_space(coded: DataFrame, items: list[Item], weights: np.ndarray, rank:
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, shift))
     left, spread, _ = np.linalg.svd(product @ root, full_matrices=False)
-    real = spread[:rank] > 0.01 * spread[0]  # a small table has fewer directions; the rest is rounding
-    return (left[:, :rank][:, real] / spread[:rank][real] * weights[:, None]).astype(np.float32)
+    # Weak directions are not raised fully: in a small table they are mere differences between
+    # an item and the passages that hold it.
+    scale = np.maximum(spread[:rank], 0.3 * spread[0] + 1e-30)
+    return (left[:, :rank] / scale * weights[:, None]).astype(np.float32)
 
 
 def _normal(x: np.ndarray) -> np.ndarray:
