@@ -139,8 +139,12 @@ def read_low_battery_gaps(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _locations(spark: SparkSession, tables_dir: str, table: str, name: str) -> StreamLocations:
     """The table as a stream, whether it is one file or a folder of part files."""
+    source = table_path(tables_dir, table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
     return StreamLocations(
-        source_dir=table_path(tables_dir, table),
+        source_dir=source if is_folder else tables_dir,
+        pattern="*.parquet" if is_folder else f"{table}.parquet",
         output_dir=scratch_path(spark, f"{name}-output"),
         checkpoint_dir=scratch_path(spark, f"{name}-checkpoint"),
     )
