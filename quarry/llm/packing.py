@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import map_rows
-from quarry.llm.token_grammar import _grouped
-from quarry.llm.tokens import encoder
+from quarry.llm.tokens import encoder, text_batches
 from quarry.operators.ordering import running_totals
 from quarry.session import materialize
 
@@ -80,7 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     def encode(rows: Iterator[tuple]) -> Iterable[tuple]:
         tokens, directions = encoder(tokenizer_file), _directions(1 << 14)
         end = np.array([end_id], tokens.type)
-        for some in _grouped(rows, 200):
+        for some in text_batches(rows):
             ids = [np.concatenate([t, end]) for t in tokens.encode([text for _, _, text in some])]
             for (row, doc_id, _), own, key in zip(some, ids, curve_places(ids, directions).tolist(), strict=True):
                 yield row, doc_id, key, len(own), own.astype(tokens.type).tobytes()

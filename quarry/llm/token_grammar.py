@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import map_rows
-from quarry.llm.tokens import encoder
+from quarry.llm.tokens import encoder, text_batches
 from quarry.operators.ordering import add_partition_starts
 
 SLOTS = 20  # bits of the table in which pairs are counted
@@ -137,7 +137,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
             return part, before, len(ids), base, list(doc_ids), doc_ends.tolist(), doc_symbols.tolist(), raw(symbols), raw(rules), raw(lengths)
 
         held = 0
-        for some in _grouped(rows, 200):
+        for some in text_batches(rows):
             for (doc_id, _), ids in zip(some, tokens.encode([text for _, text in some]), strict=True):
                 doc_ids.append(doc_id)
                 parts += [ids, end]
@@ -153,17 +153,6 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     map_rows(ordered, encode, FILE, batch=4).write.parquet(path)
 
 
-def _grouped(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
-    some: list[tuple] = []
-    for row in rows:
-        some.append(row)
-        if len(some) == size:
-            yield some
-            some = []
-    if some:
-        yield some
-
-
 def read_token_file(blocks: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every
     document in a token file; ``start`` counts the ids of all documents before it."""

@@ -3,14 +3,37 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-#: A stretch that the tokenizer's own split never joins to the next one, given a text whose
-#: only white space is blanks and line feeds: white space followed by everything up to the next.
-STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0  -     　]")
+WORD, SOLID = 1, 2
+
+
+def _ending_characters() -> np.ndarray:
+    """What surely ends with each pair of UTF-8 bytes: a letter or digit (WORD), or at least
+    no white space (SOLID). Letters are told for ASCII and Latin-1 only."""
+    found = np.full((256, 256), SOLID, np.uint8)
+    found[:, :0x21] = found[:, 0x7F] = 0
+    for first, last in ((0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), (0xA0, 0x8E), (0x81, 0x9F)):
+        found[first, last] = 0
+    found[0x80, [*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF]] = 0
+    found[:, [c for c in range(128) if chr(c).isalnum()]] |= WORD
+    found[0xC3, [c for c in range(0x80, 0xC0) if c not in (0x97, 0xB7)]] |= WORD
+    return found.ravel()
+
+
+def _starting_characters() -> np.ndarray:
+    """What a text may be cut in front of: white space after SOLID, ASCII marks after WORD."""
+    found = np.zeros(256, np.uint8)
+    found[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = WORD
+    found[[0x20, *range(0x09, 0x0E)]] = SOLID
+    return found
+
+
+ENDING, STARTING = _ending_characters(), _starting_characters()
 
 
 def default_tokenizer() -> str:
@@ -21,8 +44,10 @@ def default_tokenizer() -> str:
 class Encoder:
     """Token ids of whole texts, the same as encoding each text at once.
 
-    Words repeat, so ids are kept for each stretch of a text between white space, at most
-    ``remembered`` of them. Special tokens written out in a text count as ordinary text.
+    The tokenizer first splits a text into words, and it always does so between a letter or
+    digit and a mark, and in front of white space. Texts are cut at these places, and since
+    the pieces repeat, the ids of at most ``remembered`` of them are kept. Special tokens
+    written out in a text count as ordinary text.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 1_000_000) -> None:
@@ -32,28 +57,58 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.type).tobytes() for e in found]
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of distinct pieces, from memory where they are known."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        known, long = self.known, {}
+        new = [p for p in pieces if p not in known]
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        for piece, e in zip(new, encoded, strict=True):
+            (known if len(piece) < 64 else long)[piece] = array(self.type.char, e.ids).tobytes()
+        return [known[p] if p in known else long[p] for p in pieces]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """An array of ids for each text; a null text is empty."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known = self.known
-        pieces = [[t] if OTHER_SPACE.search(t) else STRETCH.findall(t) for t in (t or "" for t in texts)]
-        new = list(set().union(*pieces).difference(known))
-        whole = {}
-        for piece, ids in zip(new, self._encode(new), strict=True):
-            (known if len(piece) < 40 else whole)[piece] = ids
-        if whole:
-            joined = [b"".join([known.get(p) or whole[p] if p else b"" for p in own]) for own in pieces]
-        else:
-            joined = [b"".join(map(known.__getitem__, own)) for own in pieces]
-        return [np.frombuffer(j, self.type) for j in joined]
+        raw = [(t or "").encode() for t in texts]
+        ends = np.cumsum([0, *map(len, raw)])
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        if not len(data):
+            return [np.zeros(0, self.type) for _ in texts]
+        before = data[:-1].astype(np.uint16)
+        before[1:] |= data[:-2].astype(np.uint16) << 8
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ENDING[before] & STARTING[data[1:]]
+        cut[ends] = True
+        edges = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        ids = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.type.itemsize
+        pool, offsets = np.frombuffer(b"".join(ids), self.type), np.cumsum(sizes) - sizes
+        order = pieces.indices.to_numpy()
+        lengths = sizes[order]
+        stops = np.concatenate([[0], np.cumsum(lengths)])
+        found = pool[np.repeat(offsets[order] - stops[:-1], lengths) + np.arange(stops[-1])]
+        bounds = stops[np.searchsorted(edges, ends)]
+        return [found[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def text_batches(rows: Iterator[tuple], characters: int = 1_000_000) -> Iterator[list[tuple]]:
+    """Rows that end with a text, in lists of about so many characters: words repeat within a
+    large batch, and each is looked up once."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row[-1] or "") + 1
+        if size > characters:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 _encoders: dict[str, Encoder] = {}
