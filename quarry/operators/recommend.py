@@ -203,25 +203,23 @@ def gram_matrix(train: DataFrame, upper: bool = False) -> DataFrame:
     return pairs.groupBy("i", "j").agg(F.sum(F.col("ri") * F.col("rj")).cast("double").alias("g"))
 
 
-def truncated_svd(train: DataFrame, k: int = 10, max_gram_items: int = 4096):
+def truncated_svd(train: DataFrame, k: int = 10, method: str = "gram"):
     """Top ``k`` singular values of the uncentred matrix and the item factors.
 
     Returns ``(sigma, factors)``: ``(component int, sigma double)`` in descending order and
-    ``(business_id, component, value)``. Components with sigma 0 are dropped.
+    ``(business_id, component, value)``; fewer than ``k`` where the matrix has a lower rank.
 
-    The item-by-item Gram matrix ``R^T R`` is aggregated on the cluster; its size depends
-    only on the number of items, never on the number of users. When at most
-    ``max_gram_items`` items occur, its eigen-decomposition is a small dense problem
-    solved on the driver; beyond that the decomposition runs distributed with MLlib's
-    ``RowMatrix.computeSVD`` over the sparse user rows.
+    ``method="gram"`` aggregates the item-by-item matrix ``R^T R`` on the cluster and
+    decomposes it on the driver: memory grows with the square of the number of items, never
+    with that of users. ``method="distributed"`` runs MLlib's ``RowMatrix.computeSVD`` over
+    the sparse user rows, for catalogues too large for that.
     """
     spark: SparkSession = train.sparkSession
-    n_items = train.select(ITEM).distinct().count()
-    if n_items <= max_gram_items:
-        sigma, vectors, ids = _svd_from_gram(train, k)
-    else:
-        sigma, vectors, ids = _svd_distributed(train, k)
-    keep = [i for i in range(len(sigma)) if sigma[i] > 1e-12]
+    sigma, vectors, ids = {"gram": _svd_from_gram, "distributed": _svd_distributed}[method](train, k)
+    unsure = [c for c in range(len(sigma)) if sigma[c] < 1e-4 * sigma[0]]
+    if unsure:  # squaring the matrix hides small values in rounding noise
+        sigma[unsure] = _lengths(train, vectors[:, unsure], ids)
+    keep = [c for c in np.argsort(-sigma, kind="stable") if sigma[c] > 1e-11 * sigma.max()]
     sig_rows = [(i + 1, float(sigma[c])) for i, c in enumerate(keep)]
     fac_rows = [(int(ids[r]), i + 1, float(vectors[r, c])) for i, c in enumerate(keep) for r in range(len(ids))]
     sig_df = spark.createDataFrame(sig_rows, "component int, sigma double")
@@ -229,6 +227,15 @@ def truncated_svd(train: DataFrame, k: int = 10, max_gram_items: int = 4096):
     return sig_df, fac_df
 
 
+def _lengths(train: DataFrame, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The length of ``R v`` for each column ``v``."""
+    rows = [(int(i), [float(x) for x in v]) for i, v in zip(ids, vectors, strict=True)]
+    factors = train.sparkSession.createDataFrame(rows, f"{ITEM} long, v array<double>")
+    columns = range(vectors.shape[1])
+    products = train.join(factors, ITEM).groupBy(USER).agg(*[F.sum(F.col(RATING) * F.col("v")[c]).alias(f"p{c}") for c in columns])
+    return np.sqrt(np.array(products.agg(*[F.sum(F.col(f"p{c}") * F.col(f"p{c}")) for c in columns]).first(), float))
+
+
 def _svd_from_gram(train: DataFrame, k: int):
     # Upper triangle only (i <= j): half the pairs; Arrow moves the columns in bulk.
     g = gram_matrix(train, upper=True).toArrow()

@@ -76,11 +76,12 @@ def _follower_counts(lines: DataFrame, text: str, size: int | None) -> DataFrame
     )
 
 
-def bigram_counts(lines: DataFrame, text: str = "text", size: int | None = DEFAULT_CHUNK) -> DataFrame:
-    """``(w1, w2, n)``: adjacent normalised pairs; a pair never crosses a line or a chunk."""
-    tokens = _with_tokens(lines, text)
-    pairs = tokens.select(F.explode(chunked_bigrams(F.col("tokens"), size)).alias("b"))
-    return pairs.groupBy(F.col("b.w1").alias("w1"), F.col("b.w2").alias("w2")).agg(
+def bigram_counts(lines: DataFrame, text: str = "text", size: int | None = DEFAULT_CHUNK, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(w1, w2, n)``: adjacent normalised pairs; a pair never crosses a line or a chunk.
+    Further columns in ``by`` are counted apart."""
+    tokens = _with_tokens(lines, text, *by)
+    pairs = tokens.select(*by, F.explode(chunked_bigrams(F.col("tokens"), size)).alias("b"))
+    return pairs.groupBy(F.col("b.w1").alias("w1"), F.col("b.w2").alias("w2"), *by).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -90,26 +91,57 @@ def bigram_model(lines: DataFrame, text: str = "text", size: int | None = DEFAUL
 
     One scan of the text produces each token together with its in-chunk follower; one
     aggregation (partial counts before the shuffle) yields the pair counts and, through
-    the rows without a follower, the complete unigram counts. ``c(w1)`` is then a window
-    sum over the already aggregated pairs of ``w1``, whose size is bounded by the
-    vocabulary rather than by the corpus, and the text is tokenised only once.
+    the rows without a follower, the complete unigram counts.
     """
-    counts = _follower_counts(lines, text, size)
-    with_total = counts.withColumn("c", F.sum("n").over(Window.partitionBy("w1")))
-    pairs = with_total.where(F.col("w2").isNotNull())
+    return conditional_probabilities(_follower_counts(lines, text, size))
+
+
+def conditional_probabilities(counts: DataFrame) -> DataFrame:
+    """``(w1, w2, n, p)`` from ``(w1, w2, n)`` in which a NULL ``w2`` stands for no follower.
+
+    Word totals are a second aggregation of the pair counts, with partial sums before its
+    shuffle, so the followers of a frequent word are never gathered to be added up.
+    """
+    totals = counts.groupBy("w1").agg(F.sum("n").alias("c"))
+    pairs = counts.where(F.col("w2").isNotNull()).join(totals, "w1")
     return pairs.select("w1", "w2", "n", (F.col("n") / F.col("c")).alias("p"))
 
 
-def top_next_words(model: DataFrame, k: int = 5) -> DataFrame:
+def top_next_words(lines: DataFrame, k: int = 5, text: str = "text", size: int | None = DEFAULT_CHUNK) -> DataFrame:
     """``(w1, rank, w2, n, p)``: per first word the ``k`` most frequent followers.
 
-    Ties go to the smaller ``w2``. Applied to :func:`bigram_model`, whose rows are already
-    partitioned by ``w1``, the ranking window needs no further shuffle, and the rank
-    filter is planned as a per-group limit.
+    Ties go to the smaller ``w2``. The rank filter is planned as a limit for each word
+    before the shuffle, and only the rows that remain are joined with the word totals.
     """
+    counts = _follower_counts(lines, text, size)
+    totals = counts.groupBy("w1").agg(F.sum("n").alias("c"))
     w = Window.partitionBy("w1").orderBy(F.col("n").desc(), F.col("w2").asc())
-    ranked = model.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("w1", F.col("rank").cast("int").alias("rank"), "w2", "n", "p")
+    ranked = counts.where(F.col("w2").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.join(totals, "w1").select("w1", F.col("rank").cast("int").alias("rank"), "w2", "n", (F.col("n") / F.col("c")).alias("p"))
+
+
+def next_word_hits(pairs: DataFrame, folds: int = 5, k: int = 5) -> DataFrame:
+    """How often the ``k`` likeliest next words include the real one, for each held-out fold.
+
+    ``pairs`` is ``(w1, w2, fold, n)`` with folds numbered from 0. The model of a fold
+    counts the pairs of all other folds. One row per fold: ``pairs``, ``known`` (pairs whose
+    first word has a follower in the model), ``top1_hits`` and ``topK_hits``.
+    """
+    in_fold = [F.coalesce(F.sum(F.when(F.col("fold") == f, F.col("n"))), F.lit(0)) for f in range(folds)]
+    spread_out = lambda df, *keys: (
+        df.groupBy(*keys)
+        .agg(F.array(*in_fold).alias("held"), F.sum("n").alias("all"))
+        .select(*keys, "all", F.posexplode("held").alias("fold", "held"))
+        .withColumn("seen", F.col("all") - F.col("held"))
+    )
+    w = Window.partitionBy("fold", "w1").orderBy(F.col("seen").desc(), F.col("w2").asc())
+    guesses = spread_out(pairs, "w1", "w2").where("seen > 0").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    none = F.lit(0).cast("long")
+    hits = guesses.select("fold", none.alias("pairs"), none.alias("known"), F.when(F.col("rank") == 1, F.col("held")).otherwise(none).alias("first"), F.col("held").alias("any"))
+    words = spread_out(pairs, "w1").select("fold", F.col("held").alias("pairs"), F.when(F.col("seen") > 0, F.col("held")).otherwise(none).alias("known"), none.alias("first"), none.alias("any"))
+    empty = pairs.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"), *[none.alias(c) for c in ("pairs", "known", "first", "any")])
+    sums = hits.unionByName(words).unionByName(empty).groupBy("fold")
+    return sums.agg(F.sum("pairs").alias("pairs"), F.sum("known").alias("known"), F.sum("first").alias("top1_hits"), F.sum("any").alias(f"top{k}_hits"))
 
 
 def top_k_words(counts: DataFrame, k: int = 100) -> DataFrame:

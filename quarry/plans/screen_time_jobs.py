@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import adjusted_skewness, pooled_t, student_t_two_sided_p
@@ -241,6 +241,30 @@ def perceived_screen_time_report(spark: SparkSession, tables_dir: str, k: float
     )
 
 
+def screen_time_perception_report(spark: SparkSession, tables_dir: str, k: float = 1.0) -> DataFrame:
+    """Perceived against actual screen time of people with both, for everyone (``all``), for
+    intense users and for the others, with a paired t-test of no difference.
+
+    All three segments come from one aggregation, so a segment without people keeps its row.
+    """
+    df = _with_threshold(individuals(spark, tables_dir), k).where("actual is not null and perceived is not null")
+    df = df.withColumns({"gap": F.col("perceived") - F.col("actual"), "intense": F.coalesce(F.col("actual") >= F.col("threshold"), F.lit(False))})
+
+    def described(segment: str, chosen: Column) -> Column:
+        a, p, gap = (F.when(chosen, F.col(c)) for c in ("actual", "perceived", "gap"))
+        n = F.count(gap)
+        varied = lambda c: F.min(c) < F.max(c)
+        t = F.when(varied(gap), F.avg(gap) / (F.stddev_samp(gap) / F.sqrt(n)))
+        correlation = F.when(varied(a) & varied(p), F.corr(a, p))
+        dof = F.when(t.isNotNull(), n - 1)
+        columns = {"n": n, "mean_actual": F.avg(a), "mean_perceived": F.avg(p), "mean_gap": F.avg(gap), "correlation": correlation, "t": t, "dof": dof}
+        return F.struct(F.lit(segment).alias("segment"), *[c.alias(name) for name, c in columns.items()])
+
+    segments = [described("all", F.lit(True)), described("intense", F.col("intense")), described("other", ~F.col("intense"))]
+    rows = df.agg(F.array(*segments).alias("s")).select(F.inline("s"))
+    return rows.withColumn("p", F.when(F.col("t").isNotNull(), student_t_two_sided_p(F.col("t"), F.col("dof").cast("double"))))
+
+
 def filled_screen_time_histograms(spark: SparkSession, tables_dir: str, seed: int = SEED, bins: int = 30) -> DataFrame:
     """Histograms of the valid actual times and of the three filled columns."""
     valid = individuals(spark, tables_dir).select("person_id", F.lit("valid").alias("series"), F.col("actual").alias("value"))

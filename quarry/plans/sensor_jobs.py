@@ -101,3 +101,31 @@ def latitude_backward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latitude_linear_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's missing latitudes interpolated linearly by reading position."""
     return _one_fill(spark, tables_dir, "linear_fill")
+
+
+def location_outage_report(
+    spark: SparkSession, tables_dir: str, threshold: float = LOW_BATTERY, segment_seconds: int = SEGMENT_SECONDS
+) -> DataFrame:
+    """Every run of consecutive readings of a user without a location: first and last time,
+    number of readings, how many on low battery, and when the location came back.
+
+    Each missing reading is labelled with the next reading that has a location, by the same
+    segmented backward fill that repairs latitudes. An outage and the reading that ends it
+    then share a label, and one grouping describes both.
+    """
+    df = readings(spark, tables_dir).select("uuid", "reading_id", "ts", "battery_level", "raw_latitude")
+    found = nan_to_null("raw_latitude").isNotNull()
+    df = df.withColumn("fix", F.when(found, F.col("reading_id"))).drop("raw_latitude")
+    segment = time_segment("ts", segment_seconds)
+    labelled = fill_gaps(df, key="uuid", order=["ts", "reading_id"], value="fix", segment=segment, dedup_on="reading_id")
+    missing = F.col("fix").isNull()
+    runs = labelled.groupBy("uuid", F.col("backward_fill").alias("ended_by")).agg(
+        F.min(F.when(missing, F.struct("ts", "reading_id"))).alias("first"),
+        F.max(F.when(missing, F.col("ts"))).alias("end_ts"),
+        F.count_if(missing).alias("readings"),
+        F.count_if(missing & (F.col("battery_level") < threshold)).alias("low_battery"),
+        F.max(F.when(~missing, F.col("ts"))).alias("resumed_ts"),
+    )
+    return runs.where("readings > 0").select(
+        "uuid", F.col("first.reading_id").alias("first_reading_id"), F.col("first.ts").alias("start_ts"), "end_ts", "readings", "low_battery", "resumed_ts"
+    )

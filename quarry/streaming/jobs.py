@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import alpha_tokens, space_tokens, tokens_with_followers
 from quarry.functions.values import nan_to_null
+from quarry.operators.text import conditional_probabilities
 from quarry.session import scratch_path
 from quarry.sources.readers import table_path
 from quarry.sources.schemas import SENSOR_MINUTES, WIKI_LINES
@@ -96,10 +97,7 @@ def run_bigram_counts(spark: SparkSession, loc: StreamLocations, size: int = 100
 
 def read_bigram_model(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current ``(w1, w2, n, p)`` from a bigram-count output table."""
-    counts = _latest(spark, output_dir, ["w1", "w2"], ["n"])
-    with_total = counts.withColumn("c", F.sum("n").over(Window.partitionBy("w1")))
-    pairs = with_total.where(F.col("w2").isNotNull())
-    return pairs.select("w1", "w2", "n", (F.col("n") / F.col("c")).alias("p"))
+    return conditional_probabilities(_latest(spark, output_dir, ["w1", "w2"], ["n"]))
 
 
 def _unique_readings(spark: SparkSession, loc: StreamLocations, max_files: int | None) -> DataFrame:

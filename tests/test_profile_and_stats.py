@@ -11,6 +11,7 @@ from quarry.functions.values import missing_spelling, parse_grouped_decimal, val
 from quarry.operators import hypothesis as tests
 from quarry.operators import impute as imp
 from quarry.operators import profile as prof
+from quarry.plans import screen_time_jobs
 
 SAMPLE = [1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 20.0]
 
@@ -150,3 +151,17 @@ def test_t_tests_give_null_instead_of_failing(spark):
     empty = spark.createDataFrame([(None,)], "v double")
     r = tests.t_test_against_moments(empty, "v").first()
     assert (r.n_b, r.t, r.p) == (0, None, None)
+
+
+def test_perception_report_compares_both_screen_times(spark, tmp_path):
+    rows = [(1, 2.0, 1.0), (2, 3.0, 3.0), (3, 4.0, 2.0), (4, 20.0, 12.0), (5, -1.0, 9.0), (6, 3.0, None)]
+    schema = "person_id long, actual_average_screen_time double, perceived_average_screen_time double"
+    people = spark.createDataFrame(rows, schema).selectExpr("*", "cast(null as string) uuid")
+    people.write.parquet(str(tmp_path / "individuals.parquet"))
+    got = {r.segment: r for r in screen_time_jobs.screen_time_perception_report(spark, str(tmp_path)).collect()}
+    assert {s: r.n for s, r in got.items()} == {"all": 4, "intense": 1, "other": 3}
+    assert got["all"].mean_gap == pytest.approx(-2.75)
+    assert got["all"].t == pytest.approx(-2.75 / (3.593976442141304 / 2))
+    assert got["all"].dof == 3 and 0.2 < got["all"].p < 0.25
+    assert got["other"].correlation == pytest.approx(0.5)
+    assert got["intense"].t is None and got["intense"].p is None and got["intense"].correlation is None

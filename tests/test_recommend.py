@@ -120,9 +120,19 @@ def test_distributed_svd_path_matches_numpy(spark):
     rng = np.random.default_rng(3)
     mat = (rng.random((40, 25)) < 0.3).astype(int)
     train = cells(spark, matrix_cells(mat))
-    sigma, factors = rec.truncated_svd(train, k=4, max_gram_items=0)
+    sigma, factors = rec.truncated_svd(train, k=4, method="distributed")
     expected = np.linalg.svd(mat.astype(float), compute_uv=False)[:4]
     assert [r.sigma for r in sigma.orderBy("component").collect()] == pytest.approx(expected, abs=1e-6)
     exact, _ = rec.truncated_svd(train, k=4)
     assert [r.sigma for r in exact.orderBy("component").collect()] == pytest.approx(expected, abs=1e-9)
     assert factors.count() == 4 * len({c for row in mat for c, v in enumerate(row) if v})
+
+
+@pytest.mark.parametrize("method", ["gram", "distributed"])
+def test_svd_returns_no_more_components_than_the_rank(spark, method):
+    rng = np.random.default_rng(5)
+    mat = (rng.integers(0, 3, (40, 3)) @ rng.integers(0, 3, (3, 25))).astype(int)
+    sigma, factors = rec.truncated_svd(cells(spark, matrix_cells(mat)), k=10, method=method)
+    expected = np.linalg.svd(mat.astype(float), compute_uv=False)[:3]
+    assert [r.sigma for r in sigma.orderBy("component").collect()] == pytest.approx(expected, rel=1e-6)
+    assert factors.select("component").distinct().count() == 3

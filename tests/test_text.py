@@ -61,7 +61,7 @@ def test_word_counts_sum_to_token_total(spark):
 
 def test_top_next_words_breaks_ties_by_follower(spark):
     df = lines(spark, ["a c a b a d a b a c a e a f a g"])
-    top = [(r.rank, r.w2, r.n) for r in ops.top_next_words(ops.bigram_model(df), 3).where("w1 = 'a'").orderBy("rank").collect()]
+    top = [(r.rank, r.w2, r.n) for r in ops.top_next_words(df, 3).where("w1 = 'a'").orderBy("rank").collect()]
     assert top == [(1, "b", 2), (2, "c", 2), (3, "d", 1)]
 
 
@@ -76,3 +76,10 @@ def test_distinct_estimate_is_close(spark):
     row = ops.distinct_words_estimate(df).first()
     assert row.tokens == 80 * 50
     assert abs(row.distinct_words - 2025) / 2025 < 0.05
+
+
+def test_followers_of_a_word_are_limited_before_they_are_gathered(spark):
+    df = lines(spark, ["a b a c"])
+    plan = lambda d: d._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan(ops.bigram_model(df))
+    assert "WindowGroupLimit [w1" in plan(ops.top_next_words(df)) and "Partial" in plan(ops.top_next_words(df))
