@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import split_by_key
 from quarry.operators.components import connected_components
 from quarry.session import materialize
 
@@ -39,7 +40,8 @@ def group_linked(
     """
     drawn = F.struct(F.xxhash64("key", "id").alias("h"), F.col("id"))
     crowds = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(drawn)["id"].alias("pivot")).where("n > 1")
-    crowded = materialize(buckets.join(crowds, "key"), "crowded-buckets")
+    crowds = materialize(crowds, "crowds")
+    crowded = materialize(split_by_key(buckets, crowds, "key")[0].join(crowds, "key"), "crowded-buckets")
     ids = crowded.select("id").distinct()
 
     ordered = lambda df, x, y: df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).where("a < b").distinct()
