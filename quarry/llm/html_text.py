@@ -43,13 +43,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
 BOILERPLATE = frozenset("head nav header footer aside form menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
-#: Words in class, id and role names of page parts that are not the article.
-PART_NAMES = re.compile(
-    r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|alert|banner|breadcrumbs?|byline|comments?|commentlist|complementary|consent
-    |contentinfo|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?
-    |pager|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social
-    |sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])""",
-    re.I | re.X,
+#: Whole names in class, id and role, with - for _, of page parts that are not the article.
+PART_NAMES = frozenset(
+    """ad ads advert adverts advertisement advertisements advertising adsense ad-banner ad-box ad-container ad-slot ad-wrapper
+    alert banner breadcrumb breadcrumbs byline comment comments comment-body comment-form comment-list commentlist comment-respond
+    comments-area comments-list comments-section complementary consent contentinfo cookie cookies cookie-banner cookie-bar
+    cookie-consent cookie-notice disqus disqus-thread footer footer-links footer-nav gdpr header login login-form main-menu
+    main-nav main-navigation masthead menu menu-bar mobile-menu modal nav nav-bar nav-links nav-menu navbar navigation newsletter
+    newsletter-signup notice notices pager page-footer pagination popup post-navigation promo promos promotion promotions
+    recommendation recommendations recommended related related-articles related-links related-posts replies reply respond search
+    search-bar search-box search-form share share-buttons share-links sharing sidebar sidebar-widget signup site-footer site-header
+    site-nav site-navigation social social-icons social-links social-media social-share sponsor sponsored sponsors subscribe
+    toolbar top-bar top-nav widget widgets widget-area""".split()
 )
 
 
@@ -59,13 +64,22 @@ class Block(NamedTuple):
     part: str  # "article", "boilerplate" or "" where the markup says nothing
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE:
-        return not (tag == "header" and in_article)
-    if not attributes:
-        return False
-    names = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(attributes))
-    return bool(names and PART_NAMES.search(names)) or bool(HIDDEN.search(attributes))
+def _part(tag: str, attributes: str, outer: str) -> str:
+    """The part that an element makes of its content, given the part it lies in.
+
+    A "wrapper" is boilerplate by its name only, so an article element inside is judged
+    afresh. In an article, where further article elements are comments, names are final.
+    """
+    if outer == "boilerplate" or tag in ("html", "body"):
+        return outer
+    if tag in BOILERPLATE and not (tag == "header" and outer == "article") or HIDDEN.search(attributes):
+        return "boilerplate"
+    if outer == "wrapper" and tag not in ARTICLE:
+        return outer
+    names = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(attributes)) if attributes else ""
+    if names and not PART_NAMES.isdisjoint(names.lower().replace("_", "-").split()):
+        return "boilerplate" if outer == "article" else "wrapper"
+    return "article" if tag in ARTICLE else outer
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -81,7 +95,8 @@ def page_blocks(html: str) -> list[Block]:
         text = " ".join("".join(pieces).split())
         if text:
             link_text = " ".join("".join(linked).split())
-            blocks.append(Block(text, len(link_text) / len(text), loose_part or stack[-1][1]))
+            part = loose_part or stack[-1][1]
+            blocks.append(Block(text, len(link_text) / len(text), "boilerplate" if part == "wrapper" else part))
         pieces.clear()
         linked.clear()
         in_link = False
@@ -115,12 +130,7 @@ def page_blocks(html: str) -> list[Block]:
                 continue
             if tag == "body":
                 stack = [("", "")]
-            part = stack[-1][1]
-            if part != "boilerplate":
-                if _is_boilerplate(tag, m[4], part == "article"):
-                    part = "boilerplate"
-                elif tag in ARTICLE:
-                    part = "article"
+            part = _part(tag, m[4], stack[-1][1])
             if tag in LOOSE:
                 loose_part = part
             else:

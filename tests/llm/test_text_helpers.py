@@ -123,3 +123,13 @@ def test_main_text_of_pages():
     assert "who were not in a hurry.\nShort." in main_text(PLAIN) and "links" not in main_text(PLAIN)
     assert main_text(None) == main_text("") == main_text("<p> </p><!-- open") == ""
     assert os.linesep not in main_text("a < b")
+
+
+def test_names_of_layouts_do_not_hide_the_text():
+    text = "<article><div class='article-header'><h1>Title</h1></div><p>This is the text of the page and it is not long.</p></article>"
+    want = "Title\nThis is the text of the page and it is not long."
+    assert main_text(f"<html class='search'><body class='single no-sidebar header'>{text}</body></html>") == want
+    assert main_text(f"<body><div class='has-sidebar'>{text}<div class='sidebar'>Other</div></div>") == want
+    assert main_text(f"<body><div id='search'><p>Find</p>{text}</div>") == want
+    comments = "<div class='comments'><article>I am of the same opinion as the author of this.</article></div>"
+    assert main_text(f"<body>{text.replace('</article>', comments + '</article>')}") == want
