@@ -1,13 +1,14 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass judges each block by where it stands, its length, its share of link text
-and its share of stop words. Short blocks that this leaves open take the label of the
-nearest decided neighbours in a second pass.
+The first pass judges each block by its length, its share of link text and its share of
+stop words; in an article element half of what is asked elsewhere will do. Blocks that this
+leaves open take the label of the nearest decided neighbours in a second pass.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -142,27 +143,31 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def classify_blocks(blocks: list[Block], short: int = 70, most_links: float = 0.5, least_stop_words: float = 0.2) -> list[bool]:
-    """Whether each block belongs to the main text."""
-    has_article = any(b.part == "article" for b in blocks)
+    """Whether each block belongs to the main text.
+
+    Open blocks of an article element only heed the decided ones in such elements, if there
+    are any, and never what the markup rules out. Where no block is surely text, all open ones
+    are, or else what stands in article elements.
+    """
     labels: list[bool | None] = []
     for b in blocks:
-        if b.part == "article":
-            labels.append(b.links < 0.95 or len(blocks) == 1)
-        elif b.part == "boilerplate" or has_article or b.links > most_links:
+        asked = 0.5 if b.part == "article" else 1.0
+        if b.part == "boilerplate" or b.links > 1 - asked * (1 - most_links):
             labels.append(False)
-        elif len(b.text) < short:
+        elif len(b.text) < asked * short:
             labels.append(None)
         else:
             words = b.text.lower().split()
-            labels.append(sum(w in STOP_WORDS for w in words) >= least_stop_words * len(words) or None)
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    if not decided:
-        return [True] * len(blocks)
-    out, k = [], 0
+            labels.append(sum(w in STOP_WORDS for w in words) >= asked * least_stop_words * len(words) or None)
+    if True not in labels:
+        return [label is None if None in labels else b.part == "article" for b, label in zip(blocks, labels, strict=True)]
+    everywhere = [i for i, label in enumerate(labels) if label is not None]
+    in_articles = [i for i in everywhere if blocks[i].part == "article"] or [i for i in everywhere if blocks[i].part != "boilerplate"]
+    out = []
     for i, label in enumerate(labels):
-        while k < len(decided) and decided[k] < i:
-            k += 1
         if label is None:
+            decided = in_articles if blocks[i].part == "article" else everywhere
+            k = bisect(decided, i)
             near = decided[max(0, k - 1) : k + 1]
             closest = min(abs(j - i) for j in near)
             label = any(labels[j] for j in near if abs(j - i) == closest)

@@ -133,3 +133,17 @@ def test_names_of_layouts_do_not_hide_the_text():
     assert main_text(f"<body><div id='search'><p>Find</p>{text}</div>") == want
     comments = "<div class='comments'><article>I am of the same opinion as the author of this.</article></div>"
     assert main_text(f"<body>{text.replace('</article>', comments + '</article>')}") == want
+
+
+def test_block_rules_decide_with_and_without_an_article_element():
+    story = "This is the story of a town that was by the sea and of the people in it, who were not in a hurry."
+    teaser = "<article><h3>Next</h3><a href=/n>Read the next story</a></article>"
+    links = "<div><a href=/1>One of the many other pages</a> <a href=/2>and another one of them</a></div>"
+    plain = f"<body><nav>Menu</nav><div>{story}</div><div>Short.</div><div>{story}</div>{links}"
+    assert main_text(plain) == f"{story}\nShort.\n{story}"
+    assert main_text(f"{plain}{links}{teaser}").startswith(f"{story}\nShort.\n{story}")
+    assert main_text(f"<body><article><h1>Title</h1><p>{story}</p>{links}<p>{story}</p><p>End.</article><footer>F</footer>") == (
+        f"Title\n{story}\n{story}\nEnd."
+    )
+    assert main_text("<body><nav>Menu</nav><article><h1>Title</h1><p>Few words.</article><footer>F</footer>") == "Title\nFew words."
+    assert main_text("<body><nav>Menu</nav><article><h1><a href=/>Title</a></h1></article>") == "Title"
