@@ -13,10 +13,12 @@ from quarry.llm.near_duplicates import group_near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality_classifier import held_out, score_quality, train
 from quarry.llm.quality_rules import apply_quality_rules
+from quarry.llm.repeated_passages import remove_repeated_passages
 from quarry.llm.sharding import assign_shards
 from quarry.llm.tables import read_table
 from quarry.llm.token_grammar import read_token_file, write_token_file
 from quarry.llm.tokens import default_tokenizer
+from quarry.llm.whitening import whiten
 from quarry.session import delete_on_exit, scratch_path
 
 GOOD = 0.3  # least score of a document that counts as good
@@ -77,3 +79,24 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the eight leading components, one row for each."""
+    rows = whiten(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    rows = rows.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "found.whitened",
+        "found.explained",
+        "identity_error",
+    )
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document recurs elsewhere, with a digest of what remains."""
+    rest = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
