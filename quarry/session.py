@@ -53,17 +53,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, **options: str):
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     Cuts lineage like a reliable checkpoint, but computes the plan a single time and
     keeps the stage on storage every executor can reach, so a lost executor costs a
     re-read rather than a recomputation of all earlier stages. The table is removed when
-    the application ends.
+    the application ends. ``options`` are passed on to the Parquet writer.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     delete_on_exit(spark, path)
     return spark.read.parquet(path)
 
