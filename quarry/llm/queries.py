@@ -16,6 +16,7 @@ from quarry.llm.quality_rules import apply_quality_rules
 from quarry.llm.repeated_passages import remove_repeated_passages
 from quarry.llm.sharding import assign_shards
 from quarry.llm.tables import read_table
+from quarry.llm.token_alignment import summarize_alignment
 from quarry.llm.token_grammar import read_token_file, write_token_file
 from quarry.llm.tokens import default_tokenizer
 from quarry.llm.whitening import whiten
@@ -100,3 +101,9 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document recurs elsewhere, with a digest of what remains."""
     rest = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return summarize_alignment(docs, default_tokenizer(), default_tokenizer("piece_bpe_32k.model"))

@@ -225,7 +225,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     kind = docs.schema["doc_id"].dataType
     name = kind.simpleString()
     blocks = docs.select("doc_id", "text").mapInArrow(_pack, f"block long, size long, ids array<{name}>, texts array<string>")
-    blocks = materialize(blocks, "document-blocks")
+    # a row group for each block, since the reader holds as many rows as a group has
+    blocks = materialize(blocks, "document-blocks", **{"parquet.block.row.count.limit": "1"})
     size = blocks.agg(F.sum("size")).first()[0] or 0
     messages = blocks.select("block", "texts").mapInArrow(
         _announce(window, 1 + size // BUCKET_BYTES), "block long, bucket int, hashes binary, often binary"

@@ -1,15 +1,17 @@
-"""Fast encoding of many texts with a byte-level BPE tokenizer file."""
+"""Fast encoding of many texts with the files of public tokenizers."""
 
 from __future__ import annotations
 
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 
 WORD, SOLID = 1, 2
+SPACE_MARK = "\u2581"  # how a piece writes a space
 
 
 def _ending_characters() -> np.ndarray:
@@ -36,29 +38,46 @@ def _starting_characters() -> np.ndarray:
 ENDING, STARTING = _ending_characters(), _starting_characters()
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class Encoder:
-    """Token ids of whole texts, the same as encoding each text at once.
+    """Token ids of whole texts by a byte-level BPE file, the same as encoding each text at once.
 
     The tokenizer first splits a text into words, and it always does so between a letter or
     digit and a mark, and in front of white space. Texts are cut at these places, and since
-    the pieces repeat, the ids of at most ``remembered`` of them are kept. Special tokens
-    written out in a text count as ordinary text.
+    the pieces repeat, the ids of at most ``remembered`` of them are kept. Strings of special
+    tokens written out in a text stand for these tokens, or, if ``plain``, are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_file: str, plain: bool = False, remembered: int = 200_000) -> None:
+        self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
+        self.special: list[str] = []
+        self._load(tokenizer_file, plain)
+        self.type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+
+    def _load(self, tokenizer_file: str, plain: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-        self.remembered = remembered
+        self.tokenizer.encode_special_tokens = plain
+        if not plain:
+            self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.size = self.tokenizer.get_vocab_size()
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether the text may be cut in front of each byte but the first."""
+        before = data[:-1].astype(np.uint16)
+        before[1:] |= data[:-2].astype(np.uint16) << 8
+        return (ENDING[before] & STARTING[data[1:]]) != 0
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        return [e.ids for e in found]
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of distinct pieces, from memory where they are known."""
@@ -66,22 +85,24 @@ class Encoder:
             self.known.clear()
         known, long = self.known, {}
         new = [p for p in pieces if p not in known]
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        for piece, e in zip(new, encoded, strict=True):
-            (known if len(piece) < 64 else long)[piece] = array(self.type.char, e.ids).tobytes()
+        for piece, ids in zip(new, self._encode_pieces(new), strict=True):
+            (known if len(piece) < 64 else long)[piece] = array(self.type.char, ids).tobytes()
         return [known[p] if p in known else long[p] for p in pieces]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """An array of ids for each text; a null text is empty."""
+        marked = {k for k, t in enumerate(texts) if t and any(s in t for s in self.special)}
+        if marked:
+            rest = self.encode([None if k in marked else t for k, t in enumerate(texts)])
+            whole = lambda t: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.type)
+            return [whole(t) if k in marked else r for k, (t, r) in enumerate(zip(texts, rest, strict=True))]
         raw = [(t or "").encode() for t in texts]
         ends = np.cumsum([0, *map(len, raw)])
         data = np.frombuffer(b"".join(raw), np.uint8)
         if not len(data):
             return [np.zeros(0, self.type) for _ in texts]
-        before = data[:-1].astype(np.uint16)
-        before[1:] |= data[:-2].astype(np.uint16) << 8
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = ENDING[before] & STARTING[data[1:]]
+        cut[1:-1] = self._cuts(data)
         cut[ends] = True
         edges = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
@@ -96,6 +117,53 @@ class Encoder:
         bounds = stops[np.searchsorted(edges, ends)]
         return [found[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
+    def _spell(self) -> list[bytes]:
+        """The bytes of every token. The vocabulary writes each byte as a character of its own."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        letters = "".join(map(chr, range(0x800))) + "".join(chr(c) for c in range(0x800, 0x110000, 0x400) if not 0xD800 <= c < 0xE000)
+        written = "".join(w for w, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(letters))
+        byte_of = dict(zip(written, letters.encode(), strict=True))
+        found = [b""] * self.size
+        for token, number in self.tokenizer.get_vocab().items():
+            found[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        return found
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each token id stands for."""
+        return pa.array(self._spell(), pa.large_binary())
+
+    @cache
+    def names(self, closing: str) -> pa.Array:
+        """Each id in decimal, first followed by a comma, then by ``closing``."""
+        return pa.array([f"{k}{mark}" for k in range(self.size) for mark in (",", closing)], pa.large_binary())
+
+
+class PieceEncoder(Encoder):
+    """Token ids by a SentencePiece BPE model that puts a space in front of each text.
+
+    Texts handed to ``encode`` begin with that space. They are cut in front of spaces that
+    follow another character, for no piece of such a model reaches over these places.
+    """
+
+    def _load(self, tokenizer_file: str, plain: bool) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self.tokenizer = SentencePieceProcessor(model_file=tokenizer_file)
+        self.size = self.tokenizer.get_piece_size()
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return (data[1:] == 0x20) & (data[:-1] != 0x20)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        found = self.tokenizer.encode([p[1:].decode() for p in pieces], num_threads=1)
+        return [ids if len(p) > 1 else [self.tokenizer.piece_to_id(SPACE_MARK)] for p, ids in zip(pieces, found, strict=True)]
+
+    def _spell(self) -> list[bytes]:
+        pieces = [self.tokenizer.id_to_piece(k) for k in range(self.size)]
+        return [bytes([int(p[3:5], 16)]) if self.tokenizer.is_byte(k) else p.replace(SPACE_MARK, " ").encode() for k, p in enumerate(pieces)]
+
 
 def text_batches(rows: Iterator[tuple], characters: int = 1_000_000) -> Iterator[list[tuple]]:
     """Rows that end with a text, in lists of about so many characters: words repeat within a
@@ -111,11 +179,8 @@ def text_batches(rows: Iterator[tuple], characters: int = 1_000_000) -> Iterator
         yield some
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def encoder(tokenizer_file: str) -> Encoder:
+@cache
+def encoder(tokenizer_file: str, plain: bool = False) -> Encoder:
     """One encoder for each worker process and file, so later tasks find words already known."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = Encoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    kind = PieceEncoder if tokenizer_file.endswith(".model") else Encoder
+    return kind(tokenizer_file, plain)
