@@ -4,6 +4,9 @@ Both token lists of a text cover the same bytes. A matrix says which token touch
 byte; the product of one tokenizer's matrix with the other's transpose holds, for every two
 tokens that overlap, the number of bytes they share. Places where tokens of both end cut a
 text into groups, and the product of two token-by-group matrices links all tokens of a group.
+
+Most words occur again and again. Where neither tokenizer joins what lies on both sides of a
+space, a text falls into pieces that can be aligned apart, and each distinct piece only once.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from quarry.llm.tables import map_rows
 from quarry.llm.tokens import Encoder, encoder, text_batches
 from quarry.session import materialize
 
+BATCH_CHARACTERS = 4_000_000  # text whose distinct pieces are aligned together
 BLOCK_LINKS = 4_000_000  # links whose id pairs are counted together before they leave a task
 
 
@@ -61,15 +66,10 @@ def _touched_bytes(edges: np.ndarray) -> Csr:
     return Csr.incidence(edges, np.arange(edges[-1]), int(edges[-1]))
 
 
-def align(texts: list[str | None], first: Encoder, second: Encoder) -> Alignment:
-    """Encode ``texts``, each with a space in front, and link the tokens.
-
-    A text has no tokens if it is null or empty, or if the tokens of either side don't spell
-    it out exactly, as when a tokenizer replaces a character.
-    """
-    spelled = [" " + t if t else "" for t in texts]
+def _align(spelled: list[str], first: Encoder, second: Encoder) -> Alignment:
+    """Encode texts as they are and link the tokens; see ``align``."""
     sides = []
-    wrong = np.zeros(len(texts), bool)
+    wrong = np.zeros(len(spelled), bool)
     for side in (first, second):
         ids = side.encode(spelled)
         bounds = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int64)
@@ -78,10 +78,10 @@ def align(texts: list[str | None], first: Encoder, second: Encoder) -> Alignment
         ends = np.frombuffer(pieces.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
         data = memoryview(pieces.buffers()[2] or b"").cast("B")
         places = ends[bounds].tolist()
-        wrong |= [data[x:y] != t.encode() for x, y, t in zip(places, places[1:], spelled, strict=False)]
+        wrong |= np.array([data[x:y] != t.encode() for x, y, t in zip(places, places[1:], spelled, strict=False)], bool)
         sides.append((tokens, bounds, ends))
     if wrong.any():
-        return align([None if w else t for w, t in zip(wrong, texts, strict=True)], first, second)
+        return _align(["" if w else t for w, t in zip(wrong, spelled, strict=True)], first, second)
     (a, a_bounds, a_ends), (b, b_bounds, b_ends) = sides
     overlaps = _touched_bytes(a_ends) @ _touched_bytes(b_ends).transpose()
     rows = overlaps.row_numbers()
@@ -89,8 +89,17 @@ def align(texts: list[str | None], first: Encoder, second: Encoder) -> Alignment
     return Alignment(a, b, a_bounds, b_bounds, overlaps, rows[together], overlaps.columns[together])
 
 
-def write_groups(found: Alignment, first: Encoder, second: Encoder) -> list[memoryview]:
-    """Each text's groups as ``a1,a2|b1;a3|b2,b3``, with token ids in decimal."""
+def align(texts: list[str | None], first: Encoder, second: Encoder) -> Alignment:
+    """Encode ``texts``, each with a space in front, and link the tokens.
+
+    A text has no tokens if it is null or empty, or if the tokens of either side don't spell
+    it out exactly, as when a tokenizer replaces a character.
+    """
+    return _align([" " + t if t else "" for t in texts], first, second)
+
+
+def write_groups(found: Alignment, first: Encoder, second: Encoder) -> pa.Array:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3;``, with token ids in decimal."""
     a, b = found.a_last, found.b_last
     before_a = np.append(0, b + 1)[np.searchsorted(a, np.arange(len(found.a)))]  # tokens of b in earlier groups
     before_b = (a + 1)[np.searchsorted(b, np.arange(len(found.b)))]
@@ -101,11 +110,81 @@ def write_groups(found: Alignment, first: Encoder, second: Encoder) -> list[memo
     token[place_a], token[place_b] = 2 * found.a, 2 * found.b + 2 * first.size
     closing[place_a[a]] = closing[place_b[b]] = 1
     text = names.take(pa.array(token + closing))
-    if not len(text):
-        return [memoryview(b"")] * (len(found.a_bounds) - 1)
-    ends = np.frombuffer(text.buffers()[1], np.int64)[found.a_bounds + found.b_bounds].tolist()
-    data = memoryview(text.buffers()[2]).cast("B")
-    return [data[x : max(x, y - 1)] for x, y in zip(ends, ends[1:], strict=False)]
+    ends = np.frombuffer(text.buffers()[1], np.int64)[found.a_bounds + found.b_bounds] if len(text) else 0 * found.a_bounds
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), text.buffers()[2] or pa.py_buffer(b"")])
+
+
+class PieceAligner:
+    """Finds the same links as ``align``, but only once for each distinct piece of all texts.
+
+    Pieces are numbered as they turn up. What is known of them lies in arrays, from which the
+    figures of a text are put together. When ``remembered`` pieces are known, it starts afresh.
+    """
+
+    def __init__(self, first: Encoder, second: Encoder, remembered: int = 600_000) -> None:
+        self.first, self.second, self.remembered = first, second, remembered
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.figures = np.zeros((0, 5), np.int64)
+        self.links, self.link_bounds = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.written = pa.array([], pa.large_binary())
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        found = _align([p.decode() for p in pieces], self.first, self.second)
+        a_groups, b_groups = found.groups()
+        shared = np.append(0, np.cumsum(a_groups.product_sizes(b_groups.transpose())))
+        links = np.searchsorted(found.a_last, found.a_bounds)
+        figures = [found.a_bounds, found.b_bounds, links, found.overlaps.edges[found.a_bounds], shared[found.a_bounds]]
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.figures = np.concatenate([self.figures, np.diff(np.stack(figures), axis=1).T])
+        self.link_bounds = np.concatenate([self.link_bounds, links[1:] + len(self.links)])
+        self.links = np.concatenate([self.links, found.a[found.a_last] * self.second.size + found.b[found.b_last]])
+        self.written = pa.concat_arrays([self.written, write_groups(found, self.first, self.second)])
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """The figures of each text in rows (tokens of both sides, links, overlaps, pairs in the
+        same group), the SHA-256 of its groups as written by ``write_groups`` without the last
+        mark (empty without tokens), and all links as id pairs ``a * second.size + b``."""
+        raw = [b" " + t.encode() if t else b"" for t in texts]
+        ends = np.append(0, np.cumsum([len(r) for r in raw])).astype(np.int64)
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        cut = np.zeros(len(data) + 1, bool)
+        if len(data):
+            cut[1:-1] = self.first.cuts(data) & self.second.cuts(data)
+        cut[ends] = True
+        edges = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self.known) > self.remembered:
+            self._forget()
+        self._learn([p for p in distinct if p not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        order, bounds = number[pieces.indices.to_numpy()], np.searchsorted(edges, ends)
+
+        figures = self.figures[order]
+        unspelled = np.append(0, np.cumsum(figures[:, 0] == 0))  # a piece has tokens unless it can't be spelled
+        good = np.diff(unspelled[bounds]) == 0
+        sums = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(figures, axis=0)])
+        sums = np.diff(sums[bounds], axis=0) * good[:, None]
+        order = order[np.repeat(good, np.diff(bounds))]
+        bounds = np.append(0, np.cumsum(np.diff(bounds) * good))
+
+        written = self.written.take(pa.array(order))
+        places = np.frombuffer(written.buffers()[1], np.int64)[bounds].tolist() if len(order) else [0] * len(bounds)
+        text = memoryview(written.buffers()[2] or b"").cast("B")
+        digests = [hashlib.sha256(text[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(places, places[1:], strict=False)]
+        sizes = np.diff(self.link_bounds)[order]
+        stops = np.append(0, np.cumsum(sizes))
+        return sums, digests, self.links[np.repeat(self.link_bounds[order] - stops[:-1], sizes) + np.arange(stops[-1])]
+
+
+@cache
+def piece_aligner(first: str, second: str) -> PieceAligner:
+    """One aligner for each worker process, so later tasks find pieces already known."""
+    return PieceAligner(encoder(first, plain=True), encoder(second, plain=True))
 
 
 def align_documents(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -135,7 +214,7 @@ def _count_links(first: str, second: str, id_type: pa.DataType):
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps", "n_shared"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = encoder(first, plain=True), encoder(second, plain=True)
+        aligner = piece_aligner(first, second)
         block = TaskContext.get().partitionId() << 32
         rows: list[list] = []
         codes: list[np.ndarray] = []
@@ -179,17 +258,12 @@ def _count_links(first: str, second: str, id_type: pa.DataType):
             )
 
         incoming = ((i, t) for batch in batches for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
-        for some in text_batches(incoming):
-            found = align([text for _, text in some], one, two)
-            a_groups, b_groups = found.groups()
-            sizes = np.append(0, np.cumsum(a_groups.product_sizes(b_groups.transpose())))
-            ends = np.searchsorted(found.a_last, found.a_bounds)
-            overlaps, shared = found.overlaps.edges[found.a_bounds], sizes[found.a_bounds]
-            numbers = [np.diff(x).tolist() for x in (found.a_bounds, found.b_bounds, ends, ends, overlaps, shared)]
-            digests = [hashlib.sha256(g).hexdigest() if g else "" for g in write_groups(found, one, two)]
-            rows += map(list, zip([i for i, _ in some], *numbers, digests, strict=True))
-            codes.append(found.a[found.a_last] * two.size + found.b[found.b_last])
-            held += len(found.a_last)
+        for some in text_batches(incoming, BATCH_CHARACTERS):
+            figures, digests, links = aligner.align([text for _, text in some])
+            for (doc_id, _), (n_a, n_b, n_links, n_overlaps, n_shared), digest in zip(some, figures.tolist(), digests, strict=True):
+                rows.append([doc_id, n_a, n_b, n_links, n_links, n_overlaps, n_shared, digest])
+            codes.append(links)
+            held += len(links)
             if held > BLOCK_LINKS:
                 yield from finished()
                 block, rows, codes, held = block + 1, [], [], 0

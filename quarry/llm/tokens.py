@@ -52,8 +52,9 @@ class Encoder:
     tokens written out in a text stand for these tokens, or, if ``plain``, are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, plain: bool = False, remembered: int = 200_000) -> None:
+    def __init__(self, tokenizer_file: str, plain: bool = False, remembered: int = 400_000) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.remembered = remembered
         self.special: list[str] = []
         self._load(tokenizer_file, plain)
@@ -69,7 +70,7 @@ class Encoder:
             self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size()
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def cuts(self, data: np.ndarray) -> np.ndarray:
         """Whether the text may be cut in front of each byte but the first."""
         before = data[:-1].astype(np.uint16)
         before[1:] |= data[:-2].astype(np.uint16) << 8
@@ -80,11 +81,21 @@ class Encoder:
         return [e.ids for e in found]
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of distinct pieces, from memory where they are known."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known, long = self.known, {}
-        new = [p for p in pieces if p not in known]
+        """The ids of distinct pieces, from memory where they are known.
+
+        When the memory is full, a new one is begun, and the old one still answers until that
+        is full too, so frequent pieces are never forgotten.
+        """
+        if len(self.known) > self.remembered // 2:
+            self.known, self.older = {}, self.known
+        known, older, long = self.known, self.older, {}
+        new = []
+        for piece in pieces:
+            if piece not in known:
+                if piece in older:
+                    known[piece] = older[piece]
+                else:
+                    new.append(piece)
         for piece, ids in zip(new, self._encode_pieces(new), strict=True):
             (known if len(piece) < 64 else long)[piece] = array(self.type.char, ids).tobytes()
         return [known[p] if p in known else long[p] for p in pieces]
@@ -102,7 +113,7 @@ class Encoder:
         if not len(data):
             return [np.zeros(0, self.type) for _ in texts]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self._cuts(data)
+        cut[1:-1] = self.cuts(data)
         cut[ends] = True
         edges = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
@@ -144,7 +155,8 @@ class PieceEncoder(Encoder):
     """Token ids by a SentencePiece BPE model that puts a space in front of each text.
 
     Texts handed to ``encode`` begin with that space. They are cut in front of spaces that
-    follow another character, for no piece of such a model reaches over these places.
+    follow another character, for no piece of such a model reaches over these places, and in
+    front of line feeds, if the model only has them as single bytes.
     """
 
     def _load(self, tokenizer_file: str, plain: bool) -> None:
@@ -152,13 +164,17 @@ class PieceEncoder(Encoder):
 
         self.tokenizer = SentencePieceProcessor(model_file=tokenizer_file)
         self.size = self.tokenizer.get_piece_size()
+        self.space = self.tokenizer.piece_to_id(SPACE_MARK)
+        self.lone_feeds = not any("\n" in self.tokenizer.id_to_piece(k) for k in range(self.size))
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
-        return (data[1:] == 0x20) & (data[:-1] != 0x20)
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        found = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        return found | (data[1:] == 0x0A) if self.lone_feeds else found
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        found = self.tokenizer.encode([p[1:].decode() for p in pieces], num_threads=1)
-        return [ids if len(p) > 1 else [self.tokenizer.piece_to_id(SPACE_MARK)] for p, ids in zip(pieces, found, strict=True)]
+        # the model adds the space that a piece begins with; in front of a line feed it is one id too many
+        found = self.tokenizer.encode([p.removeprefix(b" ").decode() for p in pieces], num_threads=1)
+        return [[self.space] if p == b" " else ids[1:] if p[0] == 0x0A else ids for p, ids in zip(pieces, found, strict=True)]
 
     def _spell(self) -> list[bytes]:
         pieces = [self.tokenizer.id_to_piece(k) for k in range(self.size)]
