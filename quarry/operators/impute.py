@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.hypothesis import attach_row
+from quarry.operators.quantiles import exact_quantiles
 
 METHODS = ("median", "mean", "random")
 
@@ -23,7 +24,9 @@ def fill_values(df: DataFrame, valid: str, seed: int = 42) -> DataFrame:
     ``median`` (interpolated), ``mean`` and ``random = min + u * (max - min)``."""
     v = F.col(valid)
     u = seeded_uniform(seed)
-    agg = df.agg(F.median(v).alias("median"), F.avg(v).alias("mean"), F.min(v).alias("mn"), F.max(v).alias("mx"))
+    agg = df.agg(F.avg(v).alias("mean"), F.min(v).alias("mn"), F.max(v).alias("mx"))
+    middle = exact_quantiles(df.select(F.lit(0).alias("all"), v.cast("double").alias("v")), [0.5], "all", "v")
+    agg = attach_row(agg, middle.agg(F.first(F.col("quantiles")[0]).alias("median")))
     return agg.select("median", "mean", (F.col("mn") + F.lit(u) * (F.col("mx") - F.col("mn"))).alias("random"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import adjusted_skewness, skew_direction
+from quarry.operators.quantiles import exact_quantiles
 
 
 def to_long(df: DataFrame, ids: list[str], features: dict[str, str], name: str = "feature", value: str = "value") -> DataFrame:
@@ -24,15 +25,16 @@ def to_long(df: DataFrame, ids: list[str], features: dict[str, str], name: str =
 def summary_stats(long: DataFrame, group: str = "feature", value: str = "value") -> DataFrame:
     """``(group, n_valid, n_missing, median, mean, min, max, sd)``; NULL values are missing."""
     v = F.col(value)
-    return long.groupBy(group).agg(
+    moments = long.groupBy(group).agg(
         F.count(v).alias("n_valid"),
         F.count_if(v.isNull()).alias("n_missing"),
-        F.median(v).alias("median"),
         F.avg(v).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.stddev_samp(v).alias("sd"),
     )
+    medians = exact_quantiles(long, [0.5], group, value).select(group, F.col("quantiles")[0].alias("median"))
+    return moments.join(medians, group).select(group, "n_valid", "n_missing", "median", "mean", "min", "max", "sd")
 
 
 def quartiles(long: DataFrame, group: str = "feature", value: str = "value", approx_accuracy: int | None = None) -> DataFrame:
@@ -42,12 +44,12 @@ def quartiles(long: DataFrame, group: str = "feature", value: str = "value", app
     ``approx_accuracy`` the quantile sketch is used instead; each returned value is an
     observed value whose rank is within ``n / approx_accuracy`` of the exact rank.
     """
-    v = F.col(value)
     if approx_accuracy is None:
-        qs = F.percentile(v, [0.25, 0.5, 0.75])
+        agg = exact_quantiles(long, [0.25, 0.5, 0.75], group, value).withColumnRenamed("quantiles", "qs")
     else:
+        v = F.col(value)
         qs = F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy)
-    agg = long.groupBy(group).agg(F.count(v).alias("n"), qs.alias("qs"))
+        agg = long.groupBy(group).agg(F.count(v).alias("n"), qs.alias("qs"))
     return agg.select(
         group,
         "n",

@@ -24,26 +24,11 @@ def _point(pos: Column, value: Column) -> Column:
     return F.struct(pos.alias("pos"), value.alias("v"))
 
 
-def fill_gaps(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    segment: Column | None = None,
-    dedup_on: str | None = None,
+def _with_nearest_valid(
+    df: DataFrame, key: str, order: list[str], value: str, segment: Column | None, dedup_on: str | None
 ) -> DataFrame:
-    """Add ``forward_fill``, ``backward_fill`` and ``linear_fill`` of ``value`` per ``key``.
-
-    ``order`` must order each key's rows uniquely; ``value`` holds NULL where missing.
-    ``segment`` must be non-decreasing along ``order`` within a key (NULL or omitted means
-    one segment per key). ``dedup_on`` drops rows repeated under that id; copies must be
-    identical, so they share key and segment and are removed inside the same shuffle.
-
-    * forward: latest valid value at or before the row, NULL before the first;
-    * backward: next valid value at or after the row, NULL after the last;
-    * linear: between valid rows at positions i < k < j, ``v_i + (v_j - v_i)(k - i)/(j - i)``;
-      the last valid value after the last; NULL before the first.
-    """
+    """Add each row's position in its series, ``_at``, counted from 1, and the nearest valid
+    values with their positions: ``_p`` at or before the row, ``_n`` at or after it."""
     seg_expr = segment if segment is not None else F.lit(0)
     rows = df.withColumn("_seg", seg_expr).repartition(key, "_seg")
     if dedup_on is not None:
@@ -96,6 +81,32 @@ def fill_gaps(
     out = out.withColumns(
         {"_p": F.coalesce(local_prev, F.col("_carry_prev")), "_n": F.coalesce(local_next, F.col("_carry_next"))}
     )
+    helpers = ["_seg", "_pos", "_prev", "_next", "_cnt", "_last", "_first", "_offset", "_carry_prev", "_carry_next"]
+    return out.withColumn("_at", gpos).drop(*helpers)
+
+
+def fill_gaps(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    segment: Column | None = None,
+    dedup_on: str | None = None,
+) -> DataFrame:
+    """Add ``forward_fill``, ``backward_fill`` and ``linear_fill`` of ``value`` per ``key``.
+
+    ``order`` must order each key's rows uniquely; ``value`` holds NULL where missing.
+    ``segment`` must be non-decreasing along ``order`` within a key (NULL or omitted means
+    one segment per key). ``dedup_on`` drops rows repeated under that id; copies must be
+    identical, so they share key and segment and are removed inside the same shuffle.
+
+    * forward: latest valid value at or before the row, NULL before the first;
+    * backward: next valid value at or after the row, NULL after the last;
+    * linear: between valid rows at positions i < k < j, ``v_i + (v_j - v_i)(k - i)/(j - i)``;
+      the last valid value after the last; NULL before the first.
+    """
+    out = _with_nearest_valid(df, key, order, value, segment, dedup_on)
+    valid, gpos = F.col(value).isNotNull(), F.col("_at")
     pv, pp, nv, np_ = F.col("_p.v"), F.col("_p.pos"), F.col("_n.v"), F.col("_n.pos")
     linear = (
         F.when(valid, F.col(value))
@@ -104,5 +115,54 @@ def fill_gaps(
         .otherwise(pv + (nv - pv) * (gpos - pp).cast("double") / (np_ - pp).cast("double"))
     )
     out = out.withColumns({"forward_fill": pv, "backward_fill": nv, "linear_fill": linear})
-    helpers = ["_seg", "_pos", "_prev", "_next", "_cnt", "_last", "_first", "_offset", "_carry_prev", "_carry_next", "_p", "_n"]
-    return out.drop(*helpers)
+    return out.drop("_at", "_p", "_n")
+
+
+def fill_errors(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    gaps: list[int],
+    segment: Column | None = None,
+    dedup_on: str | None = None,
+    block: int = 10_000,
+) -> DataFrame:
+    """How far each way of filling gaps is off when valid values are hidden.
+
+    Every valid value is estimated from its series without the readings closer than ``gap``
+    positions: forward from the last valid value that remains before it, backward from the
+    first one after it, and linearly between both (or forward if nothing follows). Arguments
+    are those of ``fill_gaps``.
+
+    Returns a row for each method and gap: ``estimates``, ``mean_abs_error``, ``rmse`` and
+    ``max_abs_error``; the errors are NULL if nothing could be estimated.
+
+    What is valid up to ``gap`` positions before a row is what the row ``gap`` places earlier
+    knows. Series are therefore cut anew into blocks of ``block`` positions that also hold the
+    rows just outside them, and no task needs a whole series.
+    """
+    columns = dict.fromkeys([key, *order, value, *([dedup_on] if dedup_on else [])])
+    rows = _with_nearest_valid(df.select(*columns), key, order, value, segment, dedup_on)
+    rows = rows.select(key, F.col(value).cast("double").alias("v"), "_at", "_p", "_n")
+    widest = max(gaps)
+    reached = F.sequence(F.floor((F.col("_at") - widest) / block), F.floor((F.col("_at") + widest) / block))
+    rows = rows.withColumn("_block", F.explode(reached))
+    series = Window.partitionBy(key, "_block").orderBy("_at")
+    rows = rows.withColumns(
+        {f"_before{g}": F.lag("_p", g).over(series) for g in gaps} | {f"_after{g}": F.lead("_n", g).over(series) for g in gaps}
+    )
+    inside = rows.where((F.col("_block") == F.floor(F.col("_at") / block)) & F.col("v").isNotNull())
+
+    results = []
+    for g in gaps:
+        i, j = F.col(f"_before{g}"), F.col(f"_after{g}")
+        share = (F.col("_at") - i.pos) / (j.pos - i.pos)
+        between = F.when(j.isNull(), i.v).otherwise(i.v + (j.v - i.v) * share)
+        for method, estimate in (("forward_fill", i.v), ("backward_fill", j.v), ("linear_fill", between)):
+            off = F.abs(estimate - F.col("v"))
+            figures = [F.count(off), F.avg(off), F.sqrt(F.avg(off * off)), F.max(off)]
+            names = ["estimates", "mean_abs_error", "rmse", "max_abs_error"]
+            named = [f.alias(n) for f, n in zip(figures, names, strict=True)]
+            results.append(F.struct(F.lit(method).alias("method"), F.lit(g).alias("gap"), *named))
+    return inside.agg(F.array(*results).alias("results")).select(F.inline("results"))

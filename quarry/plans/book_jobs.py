@@ -2,7 +2,8 @@
 each feature, and find outliers by IQR fences and by density (DBSCAN) in every pair and
 triple of the five features.
 
-Listings repeated whole share ``book_id`` and count once.
+Listings repeated whole share ``book_id`` and count once. Every job takes a folder of tables,
+or in its place the path of a CSV file of listings, whose name ends with ``.csv``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from quarry.functions.values import parse_grouped_decimal
 from quarry.operators import density
 from quarry.operators import profile as prof
 from quarry.operators.hypothesis import attach_row
-from quarry.sources import read_table
+from quarry.operators.neighbours import kth_neighbour_distance
+from quarry.session import materialize
+from quarry.sources import read_csv, read_table
+from quarry.sources.schemas import TABLES
 
 NUMERIC = ["rating", "reviews", "number_of_pages", "price"]
 FEATURES = ["price", "number_of_pages", "rating", "reviews", "type_code"]
@@ -25,13 +29,21 @@ EPS = 0.5
 MIN_SAMPLES = 5
 
 
+def import_books(spark: SparkSession, csv_path: str) -> DataFrame:
+    """One row for each book of a CSV file with a header, its texts exactly as written.
+
+    Descriptions may hold line breaks, commas and quotes. Empty fields are NULL.
+    """
+    return read_csv(spark, csv_path, TABLES["books"], multi_line=True).dropDuplicates(["book_id"])
+
+
 def books(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct book listings, every listing field as text.
 
     Repeated listings are identical copies, so a hash ``distinct`` over the requested
     columns (with ``book_id``) leaves one row per book without sorting.
     """
-    df = read_table(spark, tables_dir, "books")
+    df = import_books(spark, tables_dir) if tables_dir.lower().endswith(".csv") else read_table(spark, tables_dir, "books")
     if columns is not None:
         df = df.select("book_id", *[c for c in columns if c != "book_id"])
     return df.distinct()
@@ -73,16 +85,34 @@ def book_type_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_codes(books(spark, tables_dir, ["type"]))
 
 
-def book_standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standard scores of the five features over the books complete in all of them."""
-    df = features(spark, tables_dir).dropna(subset=FEATURES)
+def standard_scores(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``z_<feature>`` for each feature: (value - mean) / population sd,
+    or 0 for a constant one."""
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES])
     joined = attach_row(df, stats)
     z = [
         F.when(F.col(f"s_{c}") == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(f"z_{c}")
         for c in FEATURES
     ]
-    return joined.select("book_id", *z)
+    return joined.select(*df.columns, *z)
+
+
+def book_standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard scores of the five features over the books complete in all of them."""
+    complete = features(spark, tables_dir).dropna(subset=FEATURES)
+    return standard_scores(complete).select("book_id", *[f"z_{c}" for c in FEATURES])
+
+
+def book_isolation_report(spark: SparkSession, tables_dir: str, neighbours: int = MIN_SAMPLES) -> DataFrame:
+    """How isolated every complete book is: its distance to the ``neighbours``-th nearest book.
+
+    Features are standardised and the book itself counts as the first, so a book is a core
+    point of a density clustering exactly if the radius is at least ``distance``.
+    """
+    scores = standard_scores(features(spark, tables_dir).dropna(subset=FEATURES))
+    scores = materialize(scores.select("book_id", *FEATURES, F.array(*[f"z_{c}" for c in FEATURES]).alias("z")), "book-scores")
+    distances = kth_neighbour_distance(scores.select(F.col("book_id").alias("id"), "z"), neighbours)
+    return scores.join(distances.withColumnRenamed("id", "book_id"), "book_id").select("book_id", *FEATURES, "distance")
 
 
 def _numeric_long(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
-from quarry.sources import read_table, write_ordered_lines
+from quarry.operators.cross_validation import cross_validate
+from quarry.sources import read_lookup, read_matrix, read_table, table_path, write_ordered_lines
+from quarry.sources.readers import columns_by_name
+from quarry.sources.schemas import TABLES
 
 N_CANDIDATES = 100
 N_ITEMS = 1000
@@ -43,6 +46,32 @@ def names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "businesses").select("business_id", "name")
 
 
+def import_visits(spark: SparkSession, matrix_path: str, names_path: str) -> DataFrame:
+    """Visits from a headerless user-by-business matrix file, with names from a file of one name a line.
+
+    ``user_id`` and ``business_id`` are positions counted from 0. A business without a line in
+    the names file has no name.
+    """
+    visits = read_matrix(spark, matrix_path).withColumn("rating", F.col("rating").cast("int"))
+    named = visits.join(read_lookup(spark, names_path), "business_id", "left")
+    return named.select("user_id", "business_id", "rating", "name")
+
+
+def import_tables(
+    spark: SparkSession, matrix_path: str, names_path: str, tables_dir: str, held_out_path: str | None = None
+) -> None:
+    """Turn matrix and names files into the tables that all jobs here read.
+
+    ``held_out_path`` is the matrix of held-out users, without which only the single-user jobs
+    run. Tables that exist already are not replaced: the import fails.
+    """
+    save = lambda df, name: columns_by_name(df, TABLES[name]).write.parquet(table_path(tables_dir, name))
+    save(read_matrix(spark, matrix_path), "user_business")
+    save(read_lookup(spark, names_path), "businesses")
+    if held_out_path:
+        save(read_matrix(spark, held_out_path), "test_user_business")
+
+
 def default_target(train: DataFrame, row: int = DEFAULT_TARGET_ROW) -> int:
     """The user in 0-based ``row`` of the training matrix in ``user_id`` order."""
     first = train.select("user_id").distinct().orderBy("user_id").limit(row + 1)
@@ -212,3 +241,8 @@ def latent_top5(spark: SparkSession, tables_dir: str, target: int | None = None,
     scores = rec.latent_scores(row, factors, users, N_CANDIDATES).select("business_id", "score")
     return _top5_report(spark, tables_dir, scores)
 
+
+def recommender_cross_validation(spark: SparkSession, tables_dir: str, folds: int = 5, k: int = RANK) -> DataFrame:
+    """How well each recommender recovers withheld candidate visits of the training users."""
+    visits = training(spark, tables_dir).where(F.col("business_id").between(0, N_ITEMS - 1))
+    return cross_validate(visits, folds, N_CANDIDATES, k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.values import nan_to_null
-from quarry.operators.series import fill_gaps, time_segment
+from quarry.operators.series import fill_errors, fill_gaps, time_segment
 from quarry.sources import read_table
 
 LOW_BATTERY = 0.20
@@ -129,3 +129,13 @@ def location_outage_report(
     return runs.where("readings > 0").select(
         "uuid", F.col("first.reading_id").alias("first_reading_id"), F.col("first.ts").alias("start_ts"), "end_ts", "readings", "low_battery", "resumed_ts"
     )
+
+
+def location_fill_accuracy(
+    spark: SparkSession, tables_dir: str, gaps: tuple[int, ...] = (1, 10, 60), segment_seconds: int = SEGMENT_SECONDS
+) -> DataFrame:
+    """Errors of the three latitude fills when known latitudes are hidden, for short and long gaps."""
+    df = readings(spark, tables_dir).select("uuid", "reading_id", "ts", nan_to_null("raw_latitude").alias("latitude"))
+    return fill_errors(
+        df, "uuid", ["ts", "reading_id"], "latitude", list(gaps), segment=time_segment("ts", segment_seconds), dedup_on="reading_id"
+    )

@@ -11,6 +11,7 @@ from quarry.sources.readers import (
     spread,
     table_path,
 )
+from quarry.sources.text_files import read_numbered_lines
 from quarry.sources.writers import pair_lines, write_csv, write_lines, write_ordered_lines, write_pairs
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "read_lines",
     "read_lookup",
     "read_matrix",
+    "read_numbered_lines",
     "read_table",
     "spread",
     "table_path",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.sources.schemas import TABLES
+from quarry.sources.text_files import read_csv_records, read_positional_lines
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -57,9 +58,12 @@ def read_csv(
 ) -> DataFrame:
     """CSV with a header row. Without a schema every column is text unless ``infer``.
 
-    Set ``multi_line`` where quoted fields hold line breaks; such a file is read by one task.
+    Set ``multi_line`` where quoted fields hold line breaks; such files are still read in parallel.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    if multi_line:
+        raw = read_csv_records(spark, path)
+        return raw if schema is None else columns_by_name(raw, schema)
+    reader = spark.read.option("header", True).option("escape", '"')
     raw = reader.option("inferSchema", infer and schema is None).csv(path)
     return raw if schema is None else columns_by_name(raw, schema)
 
@@ -85,38 +89,27 @@ def read_any(spark: SparkSession, path: str, fmt: str, schema: T.StructType | No
     raise ValueError(f"unknown input format {fmt!r}; expected one of {', '.join(FORMATS)}")
 
 
-def read_positional_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines numbered from 0 in file order: ``(line_no long, text string)``.
-
-    File order is only defined on the RDD side, so this uses ``zipWithIndex``, which
-    numbers lines contiguously across partitions with one extra pass over the input.
-    """
-    rdd = spark.sparkContext.textFile(path).zipWithIndex().map(lambda t: (t[1], t[0]))
-    schema = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("text", T.StringType())])
-    return spark.createDataFrame(rdd, schema)
-
-
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless one-column CSV of names: ``(item_id, name)``, the id being the 0-based line."""
+    """Headerless one-column CSV of names: ``(business_id, name)``, the id being the 0-based line."""
     lines = read_positional_lines(spark, path)
     return lines.select(
-        F.col("line_no").alias("item_id"),
+        F.col("line_no").alias("business_id"),
         F.from_csv("text", "name string", {"escape": '"'}).getField("name").alias("name"),
     )
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless dense numeric CSV to sparse ``(user_id, item_id, rating)``; zeros dropped.
+    """Headerless dense numeric CSV to sparse ``(user_id, business_id, rating)``; zeros dropped.
 
-    The user id is the 0-based line number and the item id the 0-based column.
+    The user id is the 0-based line number and the business id the 0-based column.
     """
     lines = read_positional_lines(spark, path)
     cells = lines.select(
         F.col("line_no").alias("user_id"),
-        F.posexplode(F.split("text", ",")).alias("item_id", "cell"),
+        F.posexplode(F.split("text", ",")).alias("business_id", "cell"),
     )
     return cells.select(
         "user_id",
-        F.col("item_id").cast("long").alias("item_id"),
+        F.col("business_id").cast("long").alias("business_id"),
         F.trim("cell").cast("double").alias("rating"),
     ).where(F.col("rating") != 0)

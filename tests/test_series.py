@@ -4,8 +4,9 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from quarry.operators.series import fill_gaps, time_segment
+from quarry.operators.series import fill_errors, fill_gaps, time_segment
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -53,3 +54,42 @@ def test_repeated_deliveries_are_dropped(spark):
     rows = [("a", T0, 1, None), ("a", T0, 1, None), ("a", T0 + dt.timedelta(minutes=1), 2, 5.0)]
     out = fill_gaps(frame(spark, rows), "key", ["ts", "rid"], "v", time_segment("ts", 60), dedup_on="rid").collect()
     assert sorted((r.rid, r.backward_fill) for r in out) == [(1, 5.0), (2, 5.0)]
+
+
+def hidden_value_errors(series, gap):
+    """Errors of the three fills when each valid value is estimated without its surroundings."""
+    off = {"forward_fill": [], "backward_fill": [], "linear_fill": []}
+    for values in series:
+        known = [k for k, v in enumerate(values) if v is not None]
+        for k in known:
+            i = max((x for x in known if x <= k - gap), default=None)
+            j = min((x for x in known if x >= k + gap), default=None)
+            if j is not None:
+                off["backward_fill"].append(abs(values[j] - values[k]))
+            if i is not None:
+                off["forward_fill"].append(abs(values[i] - values[k]))
+                line = values[i] if j is None else values[i] + (values[j] - values[i]) * (k - i) / (j - i)
+                off["linear_fill"].append(abs(line - values[k]))
+    return off
+
+
+@pytest.mark.parametrize("block", [7, 10_000])
+def test_fill_errors_equal_a_plain_loop(spark, block):
+    rng = np.random.default_rng(3)
+    series = [[None if rng.random() < 0.3 else float(v) for v in np.cumsum(rng.normal(size=n))] for n in (300, 70, 12, 1)]
+    series.append([None] * 40 + [1.0] + [None] * 25 + [3.0])
+    rows = [(str(s), T0 + dt.timedelta(minutes=5 * k), 1000 * s + k, v) for s, values in enumerate(series) for k, v in enumerate(values)]
+    df = frame(spark, rows + rows[10:40])
+    got = fill_errors(df, "key", ["ts", "rid"], "v", [1, 10, 60], time_segment("ts", 3600), "rid", block)
+    got = {(r.method, r.gap): r for r in got.collect()}
+    assert len(got) == 9
+    for gap in (1, 10, 60):
+        for method, off in hidden_value_errors(series, gap).items():
+            r = got[method, gap]
+            assert r.estimates == len(off)
+            assert (r.mean_abs_error, r.rmse, r.max_abs_error) == pytest.approx((np.mean(off), np.sqrt(np.mean(np.square(off))), max(off)))
+
+
+def test_fill_errors_without_estimates(spark):
+    got = fill_errors(frame(spark, [("a", T0, 1, 2.0)]), "key", ["ts", "rid"], "v", [1]).collect()
+    assert [(r.estimates, r.mean_abs_error, r.max_abs_error) for r in got] == [(0, None, None)] * 3
