@@ -17,6 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, or if ``df`` has a column of that name, the same with underscores in front."""
+    while wanted.lower() in (c.lower() for c in df.columns):
+        wanted = f"_{wanted}"
+    return wanted
+
+
 #: Most rows of the filter that ``split_by_key`` sends to every task, 8 bytes each.
 FILTER_ROWS = 1 << 21
 
@@ -28,10 +35,11 @@ def split_by_key(wide: DataFrame, narrow: DataFrame, key: str) -> tuple[DataFram
     Keys are told apart by a hash with ``FILTER_ROWS`` values, which bounds what is
     broadcast; with many more keys than that, most rows land in the first part.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)).alias("_slot")
+    name = free_name(wide, "slot")
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)).alias(name)
     taken = F.broadcast(narrow.select(slot).distinct())
-    marked = wide.withColumn("_slot", slot)
-    return tuple(marked.join(taken, "_slot", how).drop("_slot") for how in ("left_semi", "left_anti"))
+    marked = wide.withColumn(name, slot)
+    return tuple(marked.join(taken, name, how).drop(name) for how in ("left_semi", "left_anti"))
 
 
 def drop_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.sparse import Csr
 from quarry.llm.tables import map_rows
-from quarry.llm.tokens import Encoder, encoder, text_batches
+from quarry.llm.tokens import Encoder, encoder, new_encoder, text_batches
 from quarry.session import materialize
 
-BATCH_CHARACTERS = 4_000_000  # text whose distinct pieces are aligned together
+BATCH_CHARACTERS = 2_000_000  # text whose distinct pieces are aligned together
 BLOCK_LINKS = 4_000_000  # links whose id pairs are counted together before they leave a task
 
 
@@ -121,7 +121,7 @@ class PieceAligner:
     figures of a text are put together. When ``remembered`` pieces are known, it starts afresh.
     """
 
-    def __init__(self, first: Encoder, second: Encoder, remembered: int = 600_000) -> None:
+    def __init__(self, first: Encoder, second: Encoder, remembered: int = 400_000) -> None:
         self.first, self.second, self.remembered = first, second, remembered
         self._forget()
 
@@ -183,8 +183,9 @@ class PieceAligner:
 
 @cache
 def piece_aligner(first: str, second: str) -> PieceAligner:
-    """One aligner for each worker process, so later tasks find pieces already known."""
-    return PieceAligner(encoder(first, plain=True), encoder(second, plain=True))
+    """One aligner for each worker process, so later tasks find pieces already known. Its
+    encoders need not remember the pieces too."""
+    return PieceAligner(*(new_encoder(file, plain=True, remembered=0) for file in (first, second)))
 
 
 def align_documents(docs: DataFrame, first: str, second: str) -> DataFrame:

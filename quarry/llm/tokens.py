@@ -195,8 +195,13 @@ def text_batches(rows: Iterator[tuple], characters: int = 1_000_000) -> Iterator
         yield some
 
 
+def new_encoder(tokenizer_file: str, plain: bool = False, remembered: int = 400_000) -> Encoder:
+    """An encoder for a SentencePiece model (``.model``) or a byte-level BPE file."""
+    kind = PieceEncoder if tokenizer_file.endswith(".model") else Encoder
+    return kind(tokenizer_file, plain, remembered)
+
+
 @cache
 def encoder(tokenizer_file: str, plain: bool = False) -> Encoder:
     """One encoder for each worker process and file, so later tasks find words already known."""
-    kind = PieceEncoder if tokenizer_file.endswith(".model") else Encoder
-    return kind(tokenizer_file, plain)
+    return new_encoder(tokenizer_file, plain)
