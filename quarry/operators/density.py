@@ -17,37 +17,42 @@ How the work stays distributed and avoids all-pairs comparisons:
 * Only points of sparse cells search their neighbourhood (the cells within reach of
   their cell). A dense cell entirely within ``eps`` of such a point is counted as a whole
   instead of point by point.
+* Whether points of two dense cells touch is decided by boxes around them that are halved
+  along their common border, not by comparing the points.
 * Cluster labels are connected components of the much smaller graph of cells that
-  hold core points, found by min-label propagation with pointer jumping; every stage and
-  every round is written once to the configured shared checkpoint folder, which cuts
-  lineage and lets a lost executor cost a re-read instead of a recomputation.
+  hold core points. Every stage is written once to the configured shared checkpoint folder,
+  which cuts lineage and lets a lost executor cost a re-read instead of a recomputation.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.components import connected_components
 from quarry.session import materialize
 
+MOST_FEATURES = 8  # the regions around a cell, three for each feature, are listed one by one
 
-def _offsets(d: int) -> list[list[int]]:
-    """Cell offsets whose cells can hold a point within ``eps`` of some point of cell 0,
-    for cells of side ``eps / sqrt(d)``: sum of max(|o| - 1, 0)^2 must not exceed d."""
-    r = 1 + math.isqrt(d) + 1
-    rng = range(-r, r + 1)
-    return [list(o) for o in itertools.product(rng, repeat=d) if sum(max(abs(v) - 1, 0) ** 2 for v in o) <= d]
 
+def _region(cell: Column) -> Column:
+    """The larger cell that ``cell`` lies in, as wide as a neighbour can be away.
 
-def _offsets_for(dim: Column, dims: list[int]) -> Column:
-    expr = None
-    for d in dims:
-        lit = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _offsets(d)])
-        expr = F.when(dim == d, lit) if expr is None else expr.when(dim == d, lit)
-    return expr
+    With cells of side ``eps / sqrt(d)`` that is ``1 + sqrt(d)`` cells, rounded down, so all
+    cells within reach lie in adjacent regions.
+    """
+    width = F.when(F.size(cell) < 4, 2).otherwise(3)
+    return F.transform(cell, lambda c: F.floor(c / width))
+
+
+def _adjacent_regions(cell: Column) -> Column:
+    """The regions around that of ``cell`` and this one itself, as an array."""
+    found = F.array(F.array().cast("array<bigint>"))
+    steps = F.array(*[F.lit(v).cast("bigint") for v in (-1, 0, 1)])
+    extend = lambda some, c: F.flatten(F.transform(some, lambda r: F.transform(steps, lambda s: F.concat(r, F.array(c + s)))))
+    return F.aggregate(_region(cell), found, extend)
 
 
 def _sq_dist(a: Column, b: Column) -> Column:
@@ -80,16 +85,15 @@ def standardize(points: DataFrame, group: str = "subspace", vec: str = "x", out:
     Statistics are one row per group, broadcast back to the points.
     """
     dim = points.groupBy(group).agg(F.max(F.size(vec)).alias("_d"))
-    max_d = 3
     aggs = []
-    for i in range(max_d):
+    for i in range(MOST_FEATURES):
         xi = F.get(F.col(vec), i)
         aggs += [F.avg(xi).alias(f"_m{i}"), F.stddev_pop(xi).alias(f"_s{i}")]
     stats = points.groupBy(group).agg(*aggs).join(dim, group)
     stats = stats.select(
         group,
-        F.slice(F.array(*[F.col(f"_m{i}") for i in range(max_d)]), 1, F.col("_d")).alias("_mean"),
-        F.slice(F.array(*[F.col(f"_s{i}") for i in range(max_d)]), 1, F.col("_d")).alias("_sd"),
+        F.slice(F.array(*[F.col(f"_m{i}") for i in range(MOST_FEATURES)]), 1, F.col("_d")).alias("_mean"),
+        F.slice(F.array(*[F.col(f"_s{i}") for i in range(MOST_FEATURES)]), 1, F.col("_d")).alias("_sd"),
     )
     joined = points.join(F.broadcast(stats), group)
     z = F.transform(
@@ -101,7 +105,7 @@ def standardize(points: DataFrame, group: str = "subspace", vec: str = "x", out:
     return joined.withColumn(out, z).drop("_mean", "_sd")
 
 
-def _prepare(points: DataFrame, eps: float, min_samples: int, dims: list[int]):
+def _prepare(points: DataFrame, eps: float, min_samples: int):
     """Weighted distinct points with their cells, the cell table and the sparse-point
     neighbourhood pairs."""
     # Stages below are read several times each; writing them to the shared checkpoint
@@ -125,14 +129,13 @@ def _prepare(points: DataFrame, eps: float, min_samples: int, dims: list[int]):
         "w",
         "side",
         "cell",
-        F.explode(_offsets_for(F.size("z"), dims)).alias("off"),
-    ).withColumn("ncell", F.zip_with("cell", "off", lambda a, b: a + b))
+        F.explode(_adjacent_regions(F.col("cell"))).alias("region"),
+    )
     eps2 = eps * eps
     # Only cells whose box comes within eps of this point can hold neighbours.
+    around = cells.select("subspace", _region(F.col("cell")).alias("region"), F.col("cell").alias("ncell"), "cell_n", "dense")
+    near = near.join(around, ["subspace", "region"]).drop("region")
     near = near.where(_min_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2)
-    near = near.join(
-        cells.select("subspace", F.col("cell").alias("ncell"), "cell_n", "dense"), ["subspace", "ncell"]
-    )
     # A dense cell wholly within eps of the point counts as a block, without pairing.
     is_block = F.col("dense") & (_max_sq_dist_to_box(F.col("z"), F.col("ncell"), F.col("side")) <= eps2)
     whole = near.where(is_block)
@@ -171,15 +174,14 @@ def _core_flags(pts: DataFrame, cells: DataFrame, pairs: DataFrame, block: DataF
     return materialize(flagged.select("subspace", "pid", "cell", core.alias("core")), "dbscan-core")
 
 
-def noise_points(
-    points: DataFrame, eps: float = 0.5, min_samples: int = 5, dims: list[int] = (2, 3)
-) -> DataFrame:
+def noise_points(points: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
     """``(subspace, id)`` of every noise point: neither core nor within eps of a core point.
 
     ``points`` is ``(subspace string, id long, x array<double>)`` with complete vectors;
-    coordinates are standardised per subspace before clustering.
+    coordinates are standardised per subspace before clustering. A subspace may have up to
+    ``MOST_FEATURES`` features.
     """
-    members, pts, cells, pairs, block = _prepare(points, eps, min_samples, list(dims))
+    members, pts, cells, pairs, block = _prepare(points, eps, min_samples)
     flags = _core_flags(pts, cells, pairs, block, min_samples)
     core_q = flags.select("subspace", F.col("pid").alias("qid"), F.col("core").alias("qcore"))
     near_core = (
@@ -190,51 +192,63 @@ def noise_points(
     return members.join(noise_z.select("subspace", "z"), ["subspace", "z"], "left_semi").select("subspace", "id")
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100, jumps: int = 1) -> DataFrame:
-    """Connected components of an undirected graph per subspace.
+def _components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(subspace, node, label)`` for ``nodes`` ``(subspace, node)`` of an undirected graph with
+    ``edges`` ``(subspace, a, b)``; ``label`` is the smallest node of the component."""
+    named = lambda c: F.struct("subspace", F.col(c).alias("node")).alias(c)
+    found = connected_components(edges.select(named("a"), named("b")))
+    found = found.select("node.subspace", "node.node", F.col("component.node").alias("label"))
+    return nodes.join(found, ["subspace", "node"], "left").select("subspace", "node", F.coalesce("label", "node").alias("label"))
+
+
+def _box_distances(a: tuple[Column, Column], b: tuple[Column, Column]) -> tuple[Column, Column]:
+    """Squared distances of the nearest and the farthest two points that boxes can hold.
+    A box is given by its lowest and its highest corner."""
+    gap = F.zip_with(F.zip_with(a[0], b[1], lambda x, y: x - y), F.zip_with(b[0], a[1], lambda x, y: x - y), lambda x, y: F.greatest(x, y, F.lit(0.0)))
+    span = F.zip_with(F.zip_with(a[1], b[0], lambda x, y: x - y), F.zip_with(b[1], a[0], lambda x, y: x - y), lambda x, y: F.greatest(x, y))
+    square = lambda v: F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x)
+    return square(gap), square(span)
+
+
+def _touching_cells(points: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
+    """``(subspace, cell, qcell)`` for those of ``pairs`` that hold two points within ``eps``.
 
-    ``nodes`` is ``(subspace, node)``, ``edges`` is ``(subspace, a, b)``. Returns
-    ``(subspace, node, label)`` with ``label`` the smallest node of the component. Each
-    round takes the minimum label over neighbours, then jumps each label to its own
-    label's label; the labels are written to the checkpoint folder every round so lineage
-    stays short, and the number of changed labels is observed during that write.
+    The points of both cells are enclosed in boxes. Two boxes whose farthest corners are within
+    ``eps`` settle their pair, those that are farther apart are dropped, and all others are
+    halved along every axis and looked at again. Only boxes along the border where the
+    distance is about ``eps`` are ever split, so cells with many points need no more work than
+    that border asks for.
     """
-    sym = edges.select("subspace", "a", "b").unionByName(
-        edges.select("subspace", F.col("b").alias("a"), F.col("a").alias("b"))
-    ).distinct()
-    sym = materialize(sym, "components-edges")
-    labels = materialize(nodes.select("subspace", "node", F.col("node").alias("label")), "components-labels")
-    for _ in range(max_rounds):
-        via = sym.join(labels.select("subspace", F.col("node").alias("b"), F.col("label").alias("nl")), ["subspace", "b"])
-        cand = via.select("subspace", F.col("a").alias("node"), F.col("nl").alias("label")).unionByName(labels)
-        hooked = cand.groupBy("subspace", "node").agg(F.min("label").alias("label"))
-        jumped = hooked
-        for _ in range(jumps):
-            parent = jumped.select("subspace", F.col("node").alias("label"), F.col("label").alias("pl"))
-            jumped = jumped.join(parent, ["subspace", "label"], "left").select(
-                "subspace", "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-            )
-        # Count changed labels while the round is written (no separate job).
-        old = labels.select("subspace", "node", F.col("label").alias("_old"))
-        watch = Observation("changed")
-        observed = jumped.join(old, ["subspace", "node"]).observe(
-            watch, F.count_if(F.col("label") != F.col("_old")).alias("changed")
-        )
-        jumped = materialize(observed.drop("_old"), "components-labels")
-        labels = jumped
-        if watch.get["changed"] == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _dense_cell_edges(pts: DataFrame, cells: DataFrame, eps: float, dims: list[int]) -> DataFrame:
+    ends = pairs.select("subspace", "cell").unionByName(pairs.select("subspace", F.col("qcell").alias("cell"))).distinct()
+    points = materialize(points.join(ends, ["subspace", "cell"], "left_semi").select("subspace", "side", "z"), "border-points")
+    corner = lambda pick: F.filter(F.array(*[pick(F.get("z", F.lit(i))) for i in range(MOST_FEATURES)]), lambda v: v.isNotNull())
+    pair = ["subspace", "cell", "qcell"]
+    open_boxes = pairs.select(*pair, F.col("cell").alias("a"), F.col("qcell").alias("b"))
+    touching = pairs.select(*pair).limit(0)
+    for level in itertools.count(1):
+        if open_boxes.isEmpty():
+            return touching
+        part = F.transform("z", lambda v: F.floor(v / F.col("side") * float(2**level)))
+        boxes = points.groupBy("subspace", part.alias("part")).agg(corner(F.min).alias("low"), corner(F.max).alias("high"))
+        whole = F.transform("part", lambda c: F.floor(c / 2))
+        halves = {x: boxes.select("subspace", whole.alias(x), F.struct("part", "low", "high").alias(f"half_{x}")) for x in "ab"}
+        found = open_boxes.join(halves["a"], ["subspace", "a"]).join(halves["b"], ["subspace", "b"])
+        corners = [(F.col(f"half_{x}.low"), F.col(f"half_{x}.high")) for x in "ab"]
+        nearest, farthest = _box_distances(*corners)
+        found = found.select(*pair, F.col("half_a.part").alias("a"), F.col("half_b.part").alias("b"), nearest.alias("nearest"), farthest.alias("farthest"))
+        found = materialize(found.where(F.col("nearest") <= eps * eps), "border-boxes")
+        settled = found.where(F.col("farthest") <= eps * eps).select(*pair).distinct()
+        touching = touching.unionByName(settled)
+        open_boxes = found.join(settled, pair, "left_anti").drop("nearest", "farthest")
+
+
+def _dense_cell_edges(pts: DataFrame, cells: DataFrame, eps: float) -> DataFrame:
     """``(subspace, cell, qcell)`` for dense cells holding a pair of points within ``eps``.
 
     Every point of a dense cell is core, so two dense cells are linked as soon as one
     pair of their points are neighbours. Most linked pairs are settled by comparing only
     each cell's extreme points (the lowest and highest point along every axis: at most
-    ``2d`` per cell). Only the remaining candidate pairs compare point sets, and then only
-    the points of each cell that lie within ``eps`` of the other cell's box.
+    ``2d`` per cell). ``_touching_cells`` decides the remaining ones.
     """
     eps2 = eps * eps
     dense_cells = cells.where("dense").select("subspace", "cell", "side")
@@ -242,16 +256,13 @@ def _dense_cell_edges(pts: DataFrame, cells: DataFrame, eps: float, dims: list[i
         "subspace", "cell", "side", "z"
     )
     # Candidate pairs: dense cells within reach, each unordered pair once.
-    cand = (
-        dense_cells.select("subspace", "cell", F.explode(_offsets_for(F.size("cell"), dims)).alias("off"))
-        .withColumn("qcell", F.zip_with("cell", "off", lambda a, b: a + b))
-        .where(F.col("cell") < F.col("qcell"))
-        .join(dense_cells.select("subspace", F.col("cell").alias("qcell")), ["subspace", "qcell"], "left_semi")
-        .select("subspace", "cell", "qcell")
-    )
-    max_d = max(dims)
+    edge = lambda cell: (F.transform(cell, lambda c: c * F.col("side")), F.transform(cell, lambda c: (c + 1) * F.col("side")))
+    regions = dense_cells.select("subspace", F.col("cell").alias("qcell"), _region(F.col("cell")).alias("region"))
+    cand = dense_cells.withColumn("region", F.explode(_adjacent_regions(F.col("cell")))).join(regions, ["subspace", "region"])
+    cand = cand.where((F.col("cell") < F.col("qcell")) & (_box_distances(edge(F.col("cell")), edge(F.col("qcell")))[0] <= eps2 * (1 + 1e-9)))
+    cand = cand.select("subspace", "cell", "qcell")
     ext = []
-    for i in range(max_d):
+    for i in range(MOST_FEATURES):
         key = F.get(F.col("z"), i)
         ext += [F.min_by("z", key).alias(f"lo{i}"), F.max_by("z", key).alias(f"hi{i}")]
     extremes = dense_pts.groupBy("subspace", "cell").agg(*ext)
@@ -259,7 +270,7 @@ def _dense_cell_edges(pts: DataFrame, cells: DataFrame, eps: float, dims: list[i
         "subspace",
         "cell",
         F.explode(
-            F.filter(F.array(*[F.col(f"{e}{i}") for i in range(max_d) for e in ("lo", "hi")]), lambda v: v.isNotNull())
+            F.filter(F.array(*[F.col(f"{e}{i}") for i in range(MOST_FEATURES) for e in ("lo", "hi")]), lambda v: v.isNotNull())
         ).alias("rz"),
     ).distinct()
     rep_a = reps.select("subspace", "cell", F.col("rz").alias("az"))
@@ -272,31 +283,12 @@ def _dense_cell_edges(pts: DataFrame, cells: DataFrame, eps: float, dims: list[i
         .distinct()
     )
     open_pairs = cand.join(settled, ["subspace", "cell", "qcell"], "left_anti")
-    # Strips: points of a cell within eps of the other cell's box, for open pairs only.
-    side_a = dense_pts.join(open_pairs, ["subspace", "cell"]).where(
-        _min_sq_dist_to_box(F.col("z"), F.col("qcell"), F.col("side")) <= eps2
-    )
-    side_b = (
-        dense_pts.select("subspace", F.col("cell").alias("qcell"), "side", F.col("z").alias("qz"))
-        .join(open_pairs, ["subspace", "qcell"])
-        .where(_min_sq_dist_to_box(F.col("qz"), F.col("cell"), F.col("side")) <= eps2)
-        .select("subspace", "cell", "qcell", "qz")
-    )
-    checked = (
-        side_a.select("subspace", "cell", "qcell", "z")
-        .join(side_b, ["subspace", "cell", "qcell"])
-        .where(_sq_dist(F.col("z"), F.col("qz")) <= eps2)
-        .select("subspace", "cell", "qcell")
-        .distinct()
-    )
-    return settled.unionByName(checked)
+    return settled.unionByName(_touching_cells(dense_pts, open_pairs, eps))
 
 
-def cluster_labels(
-    points: DataFrame, eps: float = 0.5, min_samples: int = 5, dims: list[int] = (2, 3)
-) -> DataFrame:
+def cluster_labels(points: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
     """``(subspace, id, label)`` for every point: cluster number from 0, or -1 for noise."""
-    members, pts, cells, pairs, block = _prepare(points, eps, min_samples, list(dims))
+    members, pts, cells, pairs, block = _prepare(points, eps, min_samples)
     flags = _core_flags(pts, cells, pairs, block, min_samples)
     core_pts = flags.where("core")
 
@@ -311,7 +303,7 @@ def cluster_labels(
     cell_edges = core_pairs.select("subspace", "cell", "qcell").unionByName(
         block.join(core_pts.select("subspace", "pid"), ["subspace", "pid"], "left_semi").select("subspace", "cell", "qcell")
     )
-    dense_edges = _dense_cell_edges(pts, cells, eps, list(dims))
+    dense_edges = _dense_cell_edges(pts, cells, eps)
     cell_edges = cell_edges.unionByName(dense_edges).where(F.col("cell") != F.col("qcell")).distinct()
     na = node_of_cell.select("subspace", "cell", F.col("node").alias("a"))
     nb = node_of_cell.select("subspace", F.col("cell").alias("qcell"), F.col("node").alias("b"))

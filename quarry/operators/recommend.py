@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.joins import salted_join
+from quarry.operators.joins import grid_join
 
 USER, ITEM, RATING = "user_id", "business_id", "rating"
 SCORE_DIGITS = 9
@@ -56,23 +56,20 @@ def row_norms(entries: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.sqrt(F.sum(F.col(RATING).cast("double") ** 2)).alias("norm"))
 
 
-def user_similarity(test: DataFrame, train: DataFrame, n_candidates: int = 100, salts: int = 8) -> DataFrame:
+def user_similarity(test: DataFrame, train: DataFrame, n_candidates: int = 100) -> DataFrame:
     """``(test_user_id, user_id, similarity)`` over evidence items, for pairs sharing one.
 
     The dot products pair users through each shared business, so a business visited by
-    many users is a hot join key: training visits are salted by user and the held-out
-    visits copied per salt, splitting each business over ``salts`` tasks.
+    many users is a hot join key, which is split over tasks by its number of visits.
     """
     t_e = test.where(~is_candidate(n_candidates=n_candidates))
     r_e = train.where(~is_candidate(n_candidates=n_candidates))
     t_n = row_norms(t_e, USER).withColumnRenamed(USER, "test_user_id").withColumnRenamed("norm", "t_norm")
     u_n = row_norms(r_e, USER).withColumnRenamed("norm", "u_norm")
-    shared = salted_join(
+    shared = grid_join(
         r_e.select(USER, ITEM, F.col(RATING).alias("ur")),
         t_e.select(F.col(USER).alias("test_user_id"), ITEM, F.col(RATING).alias("tr")),
         [ITEM],
-        salts,
-        salt_from=[USER],
     )
     dots = shared.groupBy("test_user_id", USER).agg(F.sum(F.col("tr") * F.col("ur")).alias("dot"))
     sims = dots.join(t_n, "test_user_id").join(u_n, USER)
@@ -97,8 +94,8 @@ def item_similarity(train: DataFrame, n_candidates: int = 100) -> DataFrame:
     en = norms.select(F.col(ITEM).alias("evidence_id"), F.col("norm").alias("en"))
     sim = F.col("dot") / (F.col("cn") * F.col("en"))
     return (
-        dots.join(F.broadcast(cn), "candidate_id")
-        .join(F.broadcast(en), "evidence_id")
+        dots.join(cn, "candidate_id")
+        .join(en, "evidence_id")
         .select("candidate_id", "evidence_id", sim.alias("similarity"))
         .where(F.col("similarity") > 0)
     )
@@ -112,7 +109,7 @@ def user_based_scores(
 
     ``M[x, c] = sum_u R[u, x] R[u, c] / |R_u on E|`` is aggregated once from the training
     visits (a join on the user, pairing only each user's own visits); its size is bounded
-    by evidence x candidates, so it is broadcast to the test users' evidence visits.
+    by evidence x candidates, so Spark sends it to the test users' evidence visits while it is small.
     """
     r_e = train.where(~is_candidate(n_candidates=n_candidates))
     r_c = train.where(is_candidate(n_candidates=n_candidates))
@@ -127,7 +124,7 @@ def user_based_scores(
     t_n = row_norms(t_e, USER)
     partial = (
         t_e.select(USER, F.col(ITEM).alias("x"), F.col(RATING).alias("rt"))
-        .join(F.broadcast(m), "x")
+        .join(m, "x")
         .groupBy(USER, "c")
         .agg(F.sum(F.col("rt") * F.col("m")).alias("s"))
     )
@@ -144,7 +141,7 @@ def item_based_holdout_scores(
     t_e = test.where(~is_candidate(n_candidates=n_candidates))
     scores = (
         t_e.select(USER, F.col(ITEM).alias("evidence_id"), F.col(RATING).alias("rt"))
-        .join(F.broadcast(sims), "evidence_id")
+        .join(sims, "evidence_id")
         .groupBy(USER, F.col("candidate_id").alias(ITEM))
         .agg(F.sum(F.col("rt") * F.col("similarity")).alias("score"))
     )
@@ -160,10 +157,10 @@ def item_based_scores_for(train: DataFrame, target: int, n_candidates: int = 100
     """
     others = train.where(F.col(USER) != target)
     col_norm = row_norms(others, ITEM)
-    n = others.join(F.broadcast(col_norm), ITEM).select(USER, ITEM, (F.col(RATING) / F.col("norm")).alias("nv"))
+    n = others.join(col_norm, ITEM).select(USER, ITEM, (F.col(RATING) / F.col("norm")).alias("nv"))
     r = train.where(F.col(USER) == target).select(ITEM, F.greatest(F.col(RATING), F.lit(0)).alias("r"))
     # One user's row holds at most one entry per item.
-    y = n.join(F.broadcast(r), ITEM).groupBy(USER).agg(F.sum(F.col("nv") * F.col("r")).alias("y"))
+    y = n.join(r, ITEM).groupBy(USER).agg(F.sum(F.col("nv") * F.col("r")).alias("y"))
     scores = (
         n.where(is_candidate(n_candidates=n_candidates))
         .join(y, USER)
@@ -183,7 +180,7 @@ def user_based_scores_for(train: DataFrame, target: int, n_candidates: int = 100
     others = r_e.where(F.col(USER) != target)
     u_n = row_norms(others, USER)
     # The target's row holds at most one entry per item.
-    dots = others.join(F.broadcast(t_e), ITEM).groupBy(USER).agg(F.sum(F.col(RATING) * F.col("rt")).alias("dot"))
+    dots = others.join(t_e, ITEM).groupBy(USER).agg(F.sum(F.col(RATING) * F.col("rt")).alias("dot"))
     t_len = t_norm.scalar()
     sims = dots.join(u_n, USER).select(USER, (F.col("dot") / (F.col("norm") * t_len)).alias("sim"))
     r_c = train.where(is_candidate(n_candidates=n_candidates) & (F.col(USER) != target))
@@ -260,7 +257,7 @@ def _svd_distributed(train: DataFrame, k: int):
     ids = np.array([r[0] for r in train.select(ITEM).distinct().orderBy(ITEM).collect()], dtype=np.int64)
     index = train.sparkSession.createDataFrame([(int(v), n) for n, v in enumerate(ids)], "business_id long, col int")
     rows = (
-        train.join(F.broadcast(index), ITEM)
+        train.join(index, ITEM)
         .groupBy(USER)
         .agg(F.sort_array(F.collect_list(F.struct("col", F.col(RATING).cast("double").alias("v")))).alias("e"))
     )
@@ -273,15 +270,14 @@ def _svd_distributed(train: DataFrame, k: int):
 def latent_scores(rows: DataFrame, factors: DataFrame, users: DataFrame, n_candidates: int = 100) -> DataFrame:
     """``(user_id, business_id, score)``: ``(r_t V V^T)[c]`` for the given users' rows.
 
-    The factor table has items x k rows and is broadcast.
+    The factor table has items x k rows.
     """
-    v = F.broadcast(factors)
     proj = (
-        rows.join(v, ITEM)
+        rows.join(factors, ITEM)
         .groupBy(USER, "component")
         .agg(F.sum(F.col(RATING) * F.col("value")).alias("p"))
     )
-    vc = F.broadcast(factors.where(is_candidate(n_candidates=n_candidates)).select(F.col(ITEM).alias("c"), "component", F.col("value").alias("vc")))
+    vc = factors.where(is_candidate(n_candidates=n_candidates)).select(F.col(ITEM).alias("c"), "component", F.col("value").alias("vc"))
     scores = proj.join(vc, "component").groupBy(USER, F.col("c").alias(ITEM)).agg(F.sum(F.col("p") * F.col("vc")).alias("score"))
     return complete_scores(users, scores, n_candidates)
 

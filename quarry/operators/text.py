@@ -18,6 +18,7 @@ from quarry.functions.text import (
     token_chunks,
     tokens_with_followers,
 )
+from quarry.session import materialize
 
 
 def line_space_tokens(lines: DataFrame, id_col: str = "line_id", text: str = "text") -> DataFrame:
@@ -91,9 +92,10 @@ def bigram_model(lines: DataFrame, text: str = "text", size: int | None = DEFAUL
 
     One scan of the text produces each token together with its in-chunk follower; one
     aggregation (partial counts before the shuffle) yields the pair counts and, through
-    the rows without a follower, the complete unigram counts.
+    the rows without a follower, the complete unigram counts. These counts are written once,
+    since pairs and totals both need them.
     """
-    return conditional_probabilities(_follower_counts(lines, text, size))
+    return conditional_probabilities(materialize(_follower_counts(lines, text, size), "follower-counts"))
 
 
 def conditional_probabilities(counts: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def top_next_words(lines: DataFrame, k: int = 5, text: str = "text", size: int |
     Ties go to the smaller ``w2``. The rank filter is planned as a limit for each word
     before the shuffle, and only the rows that remain are joined with the word totals.
     """
-    counts = _follower_counts(lines, text, size)
+    counts = materialize(_follower_counts(lines, text, size), "follower-counts")
     totals = counts.groupBy("w1").agg(F.sum("n").alias("c"))
     w = Window.partitionBy("w1").orderBy(F.col("n").desc(), F.col("w2").asc())
     ranked = counts.where(F.col("w2").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -72,7 +72,7 @@ def features(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = parse_numbers(books(spark, tables_dir, NUMERIC + ["type"]))
     codes = type_codes(df).select("type", "type_code")
     # One row per distinct binding type.
-    return df.join(F.broadcast(codes), "type", "left").select("book_id", *FEATURES)
+    return df.join(codes, "type", "left").select("book_id", *FEATURES)
 
 
 def book_numeric_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def subspace_points(feats: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _noise_report(spark: SparkSession, tables_dir: str, size: int, eps: float, min_samples: int) -> DataFrame:
     pts = subspace_points(features(spark, tables_dir), [size])
-    noise = density.noise_points(pts, eps, min_samples, dims=[size])
+    noise = density.noise_points(pts, eps, min_samples)
     out = noise.join(pts, ["subspace", "id"])
     return out.select(
         "subspace", F.col("id").alias("book_id"), *[F.col("x")[i].alias(f"value_{i + 1}") for i in range(size)]
@@ -179,7 +179,7 @@ def book_cluster_labels(
 ) -> DataFrame:
     """DBSCAN cluster label of every complete book in each pair and triple of features."""
     pts = subspace_points(features(spark, tables_dir), [2, 3])
-    labels = density.cluster_labels(pts, eps, min_samples, dims=[2, 3])
+    labels = density.cluster_labels(pts, eps, min_samples)
     return labels.select("subspace", F.col("id").alias("book_id"), "label")
 
 
@@ -189,7 +189,7 @@ def book_outlier_consensus(
     """Books flagged in many views: the number of subspaces (of 20) where the book is
     density noise, and the number of numeric features where it is an IQR outlier."""
     pts = subspace_points(features(spark, tables_dir), [2, 3])
-    noise = density.noise_points(pts, eps, min_samples, dims=[2, 3])
+    noise = density.noise_points(pts, eps, min_samples)
     n_noise = noise.groupBy(F.col("id").alias("book_id")).agg(F.count(F.lit(1)).cast("int").alias("noise_subspaces"))
     iqr = prof.iqr_outliers(_numeric_long(spark, tables_dir), k=k)
     n_iqr = iqr.groupBy("book_id").agg(F.count(F.lit(1)).cast("int").alias("iqr_features"))

@@ -39,10 +39,7 @@ def held_out_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Business display names by id (names are not unique; always join on the id).
-
-    The business catalogue does not grow with the visit tables, so it is broadcast.
-    """
+    """Business display names by id (names are not unique; always join on the id)."""
     return read_table(spark, tables_dir, "businesses").select("business_id", "name")
 
 
@@ -187,7 +184,7 @@ def ensemble_top5_per_user(spark: SparkSession, tables_dir: str, k: int = 5) ->
     """The five best candidates per held-out user by ensemble score, with names."""
     scores = ensemble_scores(spark, tables_dir).select("user_id", "business_id", "score")
     best = rec.top_k(scores, k, by=["user_id"])
-    return best.join(F.broadcast(names(spark, tables_dir)), "business_id", "left").select(
+    return best.join(names(spark, tables_dir), "business_id", "left").select(
         "user_id", "rank", "business_id", "name", "score"
     )
 
@@ -212,7 +209,7 @@ def ensemble_submission_job(
 
 def _top5_report(spark: SparkSession, tables_dir: str, scores: DataFrame, k: int = 5) -> DataFrame:
     best = rec.top_k(scores, k)
-    return best.join(F.broadcast(names(spark, tables_dir)), "business_id", "left").select(
+    return best.join(names(spark, tables_dir), "business_id", "left").select(
         "rank", "business_id", "name", "score"
     )
 

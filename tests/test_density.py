@@ -19,9 +19,9 @@ def test_border_point_and_noise_unscaled_case(spark):
     xs = [0.0, 0.1, 0.2, 0.3, 0.4, 0.85, 5.0]
     rows = [("s", i, [x, 0.0]) for i, x in enumerate(xs)]
     expected = dbscan_labels(np.arange(len(xs)), np.array([[x, 0.0] for x in xs]), 0.5, 5)
-    got = {r.id: r.label for r in density.cluster_labels(points(spark, rows), 0.5, 5, dims=[2]).collect()}
+    got = {r.id: r.label for r in density.cluster_labels(points(spark, rows), 0.5, 5).collect()}
     assert got == expected
-    noise = {r.id for r in density.noise_points(points(spark, rows), 0.5, 5, dims=[2]).collect()}
+    noise = {r.id for r in density.noise_points(points(spark, rows), 0.5, 5).collect()}
     assert noise == {i for i, lab in expected.items() if lab == -1}
 
 
@@ -33,7 +33,7 @@ def test_random_clusters_match_brute_force(spark):
         blob = np.concatenate([blob, blob[:15]])  # repeated points
         for i, x in enumerate(blob):
             rows.append((s, i, [float(v) for v in x]))
-    got = {(r.subspace, r.id): r.label for r in density.cluster_labels(points(spark, rows), 0.5, 5, dims=[2, 3]).collect()}
+    got = {(r.subspace, r.id): r.label for r in density.cluster_labels(points(spark, rows), 0.5, 5).collect()}
     for s in ("two", "three"):
         pts = [(i, x) for sub, i, x in rows if sub == s]
         expected = dbscan_labels(np.array([i for i, _ in pts]), np.array([x for _, x in pts]), 0.5, 5)
@@ -53,12 +53,24 @@ def test_book_subspaces_match_brute_force(spark, folder):
     assert len({s for s, _ in got}) == 20
 
 
-def test_offsets_cover_every_reachable_cell():
-    for d in (2, 3):
-        offs = density._offsets(d)
-        assert [0] * d in offs
-        assert all(sum(max(abs(v) - 1, 0) ** 2 for v in o) <= d for o in offs)
-        assert len(offs) == 5**d
+@pytest.mark.parametrize("d", [1, 4, 5])
+def test_other_numbers_of_features(spark, d):
+    rng = np.random.default_rng(d)
+    blobs = [rng.normal(0, 0.1, (90, d)), rng.normal(3, 0.15, (60, d)), rng.uniform(-2, 6, (25, d))]
+    x = np.concatenate(blobs)
+    rows = [("s", i, v) for i, v in enumerate(x.tolist())]
+    got = {r.id: r.label for r in density.cluster_labels(points(spark, rows), 0.5, 5).collect()}
+    assert got == dbscan_labels(np.arange(len(x)), x, 0.5, 5)
+
+
+def test_dense_cells_just_apart_and_just_touching(spark):
+    """Long rows of points with a gap a little below and a little above the radius."""
+    for gap, clusters in ((0.499, 1), (0.501, 2)):
+        row = np.linspace(0, 3, 400)
+        x = np.concatenate([np.column_stack([row, np.zeros(400)]), np.column_stack([row, np.full(400, gap)])])
+        eps = 0.5 / float(x[:, 1].std())  # the radius after standardising the second feature
+        df = points(spark, [("s", i, v) for i, v in enumerate(x.tolist())])
+        assert {r.label for r in density.cluster_labels(df, eps, 5).collect()} == set(range(clusters))
 
 
 def test_density_report_carries_type_codes(spark):

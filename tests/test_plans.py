@@ -16,6 +16,8 @@ EAGER = {
     "book_triple_density_outliers",
     "book_cluster_labels",
     "book_outlier_consensus",
+    "book_isolation_report",
+    "recommender_cross_validation",
     "truncated_svd",
     "latent_scores",
     "latent_top5",
@@ -71,6 +73,7 @@ def test_gap_fill_shuffles_rows_by_user_and_segment(spark, capsys):
     assert row_shuffles and all("_seg" in line for line in row_shuffles)
 
 
-def test_survey_join_is_salted(spark, capsys):
-    plan = plan_of(survey_jobs.survey_etl_job(spark, data_dir("sf0.001")), capsys)
-    assert "_salt" in plan and "xxhash64" in plan
+@pytest.mark.parametrize("job", [text_jobs.bigram_model_job, text_jobs.top_next_words])
+def test_corpus_is_tokenised_once(spark, capsys, job):
+    plan = plan_of(job(spark, data_dir("sf0.001")), capsys)
+    assert "follower-counts" in plan and "regexp" not in plan and "wiki_lines" not in plan
