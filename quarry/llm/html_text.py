@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -32,6 +33,10 @@ MARKUP = re.compile(
     |</?[a-z][^>]*>|<[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
+#: The same, but a tag ends at the first ">", even between quotes.
+PLAIN_MARKUP = re.compile(MARKUP.pattern.replace("""(?:"[^"]*"|'[^']*'|[^>"'])*+""", "[^>]*"), re.S | re.I | re.X)
+UNFINISHED = re.compile("<[a-z!?/]", re.I)
+BROKEN_TAGS = 8  # tags with an open quote after which a page's quotes are no longer heeded
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -83,12 +88,34 @@ def _part(tag: str, attributes: str, outer: str) -> str:
     return "article" if tag in ARTICLE else outer
 
 
+def _markup(html: str) -> Iterator[re.Match]:
+    """Tags, comments and elements without text, in time proportional to the length of any page.
+
+    Looking for the end of a tag with an open quote can take the whole rest of the page, so
+    after ``BROKEN_TAGS`` of them quotes don't count.
+    """
+    pattern, at, broken = MARKUP, 0, 0
+    while match := pattern.search(html, at):
+        yield match
+        at = match.end()
+        if match.lastindex is None and html[match.start() + 1] not in "!?":
+            broken += 1
+            if broken == BROKEN_TAGS:
+                pattern = PLAIN_MARKUP
+
+
 def page_blocks(html: str) -> list[Block]:
-    """The non-empty text blocks of a page in order, white space collapsed."""
+    """The non-empty text blocks of a page in order, white space collapsed.
+
+    A tag that the end of the page cuts off is dropped with all that follows, as in browsers.
+    """
+    if cut := UNFINISHED.search(html, html.rfind(">") + 1):
+        html = html[: cut.start()]
     blocks: list[Block] = []
     pieces: list[str] = []
     linked: list[str] = []
     stack: list[tuple[str, str]] = [("", "")]  # open elements with the part they lie in
+    opened: Counter[str] = Counter()  # how often each tag is on the stack
     loose_part, in_link, at = "", False, 0
 
     def flush() -> None:
@@ -108,7 +135,7 @@ def page_blocks(html: str) -> list[Block]:
         if in_link:
             linked.append(text)
 
-    for m in MARKUP.finditer(html):
+    for m in _markup(html):
         if m.start() > at:
             add(html[at : m.start()])
         at = m.end()
@@ -125,17 +152,21 @@ def page_blocks(html: str) -> list[Block]:
             if tag in VOID:
                 continue
             if closing:
-                if tag not in LOOSE and any(t == tag for t, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                while opened[tag]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if tag == "body":
                 stack = [("", "")]
+                opened.clear()
             part = _part(tag, m[4], stack[-1][1])
             if tag in LOOSE:
                 loose_part = part
             else:
                 stack.append((tag, part))
+                opened[tag] += 1
     if at < len(html):
         add(html[at:])
     flush()

@@ -96,8 +96,10 @@ class Encoder:
                     known[piece] = older[piece]
                 else:
                     new.append(piece)
-        for piece, ids in zip(new, self._encode_pieces(new), strict=True):
-            (known if len(piece) < 64 else long)[piece] = array(self.type.char, ids).tobytes()
+        for start in range(0, len(new), 5000):  # what the libraries return takes far more room than the ids
+            some = new[start : start + 5000]
+            for piece, ids in zip(some, self._encode_pieces(some), strict=True):
+                (known if len(piece) < 64 else long)[piece] = array(self.type.char, ids).tobytes()
         return [known[p] if p in known else long[p] for p in pieces]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
