@@ -136,3 +136,19 @@ def test_svd_returns_no_more_components_than_the_rank(spark, method):
     expected = np.linalg.svd(mat.astype(float), compute_uv=False)[:3]
     assert [r.sigma for r in sigma.orderBy("component").collect()] == pytest.approx(expected, rel=1e-6)
     assert factors.select("component").distinct().count() == 3
+
+
+@pytest.mark.parametrize("block", [7, 4000])
+def test_user_similarity_equals_numpy_in_any_blocks(spark, block):
+    rng = np.random.default_rng(5)
+    test, train = (rng.integers(0, 4, (n, 60)) * (rng.random((n, 60)) < 0.1) for n in (15, 40))
+    got = rec.user_similarity(cells(spark, matrix_cells(test)), cells(spark, matrix_cells(train)), 10, block)
+    wanted = cosine_rows(test[:, 10:].astype(float), train[:, 10:].astype(float))
+    found = {(r.test_user_id, r.user_id): r.similarity for r in got.collect()}
+    assert found == pytest.approx({(int(t), int(u)): wanted[t, u] for t, u in np.argwhere(wanted > 0)})
+
+
+def test_user_similarity_never_shuffles_pairs(spark, capsys):
+    jobs.user_similarity(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Join" not in plan and plan.index("MapInArrow") < plan.index("Exchange")
