@@ -7,6 +7,9 @@ segments (for example one hour of readings). Windows run per ``(key, segment)``;
 per-segment summary (row count, first and last valid value with their positions) is then
 scanned per key to carry the last value before each segment and the first value after it
 across segment boundaries. Results are identical to a single window over the whole key.
+
+Segments are dealt to as many tasks as the number of rows asks for, so a task needs the same
+memory however long the table is.
 """
 
 from __future__ import annotations
@@ -14,6 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TASK_ROWS = 200_000  # rows that a task sorts at a time, on average
+
+
+def _tasks(df: DataFrame) -> int:
+    """Tasks for the rows of ``df``, at least as many as the session's shuffles have."""
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-df.count() // TASK_ROWS))
+
 
 def time_segment(ts: str, seconds: int) -> Column:
     """Segment number of a timestamp: whole periods of ``seconds`` since the epoch."""
@@ -25,17 +36,19 @@ def _point(pos: Column, value: Column) -> Column:
 
 
 def _with_nearest_valid(
-    df: DataFrame, key: str, order: list[str], value: str, segment: Column | None, dedup_on: str | None
+    df: DataFrame, key: str, order: list[str], value: str, segment: Column | None, dedup_on: str | None, tasks: int
 ) -> DataFrame:
     """Add each row's position in its series, ``_at``, counted from 1, and the nearest valid
     values with their positions: ``_p`` at or before the row, ``_n`` at or after it."""
+    # A struct is never NULL itself, and equals another one with NULL in the same places. So
+    # NULL keys and segments form series of their own, which the join below finds again.
     seg_expr = segment if segment is not None else F.lit(0)
-    rows = df.withColumn("_seg", seg_expr).repartition(key, "_seg")
+    rows = df.withColumn("_seg", F.struct(F.col(key).alias("key"), seg_expr.alias("number"))).repartition(tasks, "_seg")
     if dedup_on is not None:
-        # Clustered by (key, _seg) already, so this needs no further shuffle.
-        rows = rows.dropDuplicates([key, "_seg", dedup_on])
+        # Clustered by _seg already, so this needs no further shuffle.
+        rows = rows.dropDuplicates(["_seg", dedup_on])
 
-    part = Window.partitionBy(key, "_seg")
+    part = Window.partitionBy("_seg")
     asc = part.orderBy(*[F.col(c).asc() for c in order])
     desc = part.orderBy(*[F.col(c).desc() for c in order])
     running = Window.unboundedPreceding, Window.currentRow
@@ -54,27 +67,23 @@ def _with_nearest_valid(
     )
 
     # One row per (key, segment); rows are already clustered that way, so no shuffle.
-    summary = local.groupBy(key, "_seg").agg(
+    summary = local.groupBy("_seg").agg(
         F.first("_cnt").alias("_cnt"), F.first("_last").alias("_last"), F.first("_first").alias("_first")
     )
-    by_seg = Window.partitionBy(key).orderBy("_seg")
-    by_seg_desc = Window.partitionBy(key).orderBy(F.col("_seg").desc())
+    by_seg = Window.partitionBy("_seg.key").orderBy("_seg.number")
+    by_seg_desc = Window.partitionBy("_seg.key").orderBy(F.col("_seg.number").desc())
     before = Window.unboundedPreceding, -1
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_cnt").over(by_seg.rowsBetween(*before)), F.lit(0)))
     last_g = F.when(F.col("_last").isNotNull(), _point(F.col("_offset") + F.col("_last.pos"), F.col("_last.v")))
     first_g = F.when(F.col("_first").isNotNull(), _point(F.col("_offset") + F.col("_first.pos"), F.col("_first.v")))
     carry = summary.select(
-        key,
         "_seg",
         "_offset",
         F.last(last_g, ignorenulls=True).over(by_seg.rowsBetween(*before)).alias("_carry_prev"),
         F.last(first_g, ignorenulls=True).over(by_seg_desc.rowsBetween(*before)).alias("_carry_next"),
     )
 
-    # NULL keys and segments form series of their own, so they must match each other.
-    carry = carry.withColumnsRenamed({key: "_ckey", "_seg": "_cseg"})
-    same = F.col(key).eqNullSafe(F.col("_ckey")) & F.col("_seg").eqNullSafe(F.col("_cseg"))
-    out = local.join(carry, same).drop("_ckey", "_cseg")
+    out = local.join(carry, "_seg")
     gpos = F.col("_offset") + F.col("_pos")
     local_prev = F.when(F.col("_prev").isNotNull(), _point(F.col("_offset") + F.col("_prev.pos"), F.col("_prev.v")))
     local_next = F.when(F.col("_next").isNotNull(), _point(F.col("_offset") + F.col("_next.pos"), F.col("_next.v")))
@@ -105,7 +114,7 @@ def fill_gaps(
     * linear: between valid rows at positions i < k < j, ``v_i + (v_j - v_i)(k - i)/(j - i)``;
       the last valid value after the last; NULL before the first.
     """
-    out = _with_nearest_valid(df, key, order, value, segment, dedup_on)
+    out = _with_nearest_valid(df, key, order, value, segment, dedup_on, _tasks(df))
     valid, gpos = F.col(value).isNotNull(), F.col("_at")
     pv, pp, nv, np_ = F.col("_p.v"), F.col("_p.pos"), F.col("_n.v"), F.col("_n.pos")
     linear = (
@@ -143,7 +152,8 @@ def fill_errors(
     rows just outside them, and no task needs a whole series.
     """
     columns = dict.fromkeys([key, *order, value, *([dedup_on] if dedup_on else [])])
-    rows = _with_nearest_valid(df.select(*columns), key, order, value, segment, dedup_on)
+    tasks = _tasks(df)
+    rows = _with_nearest_valid(df.select(*columns), key, order, value, segment, dedup_on, tasks)
     rows = rows.select(key, F.col(value).cast("double").alias("v"), "_at", "_p", "_n")
     widest = max(gaps)
     reached = F.sequence(F.floor((F.col("_at") - widest) / block), F.floor((F.col("_at") + widest) / block))

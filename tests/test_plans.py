@@ -69,7 +69,7 @@ def test_only_needed_columns_are_read(spark, capsys):
 
 def test_gap_fill_shuffles_rows_by_user_and_segment(spark, capsys):
     plan = plan_of(sensor_jobs.location_fill_comparison(spark, data_dir("sf0.001")), capsys)
-    row_shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    row_shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
     assert row_shuffles and all("_seg" in line for line in row_shuffles)
 
 

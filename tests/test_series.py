@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quarry.operators import series as operators
 from quarry.operators.series import fill_errors, fill_gaps, time_segment
 
 T0 = dt.datetime(2026, 3, 2)
@@ -93,3 +94,12 @@ def test_fill_errors_equal_a_plain_loop(spark, block):
 def test_fill_errors_without_estimates(spark):
     got = fill_errors(frame(spark, [("a", T0, 1, 2.0)]), "key", ["ts", "rid"], "v", [1]).collect()
     assert [(r.estimates, r.mean_abs_error, r.max_abs_error) for r in got] == [(0, None, None)] * 3
+
+
+@pytest.mark.parametrize("fill", [fill_gaps])
+def test_longer_tables_get_more_tasks(spark, monkeypatch, capsys, fill):
+    monkeypatch.setattr(operators, "TASK_ROWS", 10)
+    rows = [("a", T0 + dt.timedelta(minutes=k), k, float(k)) for k in range(300)]
+    fill(frame(spark, rows), "key", ["ts", "rid"], "v", time_segment("ts", 600)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "_seg" in line and "Exchange hashpartitioning" in line]
+    assert shuffles and all(", 30)" in line for line in shuffles if "_seg.key" not in line and "_seg#" in line)
