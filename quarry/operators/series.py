@@ -157,7 +157,7 @@ def fill_errors(
     rows = rows.select(key, F.col(value).cast("double").alias("v"), "_at", "_p", "_n")
     widest = max(gaps)
     reached = F.sequence(F.floor((F.col("_at") - widest) / block), F.floor((F.col("_at") + widest) / block))
-    rows = rows.withColumn("_block", F.explode(reached))
+    rows = rows.withColumn("_block", F.explode(reached)).repartition(tasks, key, "_block")
     series = Window.partitionBy(key, "_block").orderBy("_at")
     rows = rows.withColumns(
         {f"_before{g}": F.lag("_p", g).over(series) for g in gaps} | {f"_after{g}": F.lead("_n", g).over(series) for g in gaps}

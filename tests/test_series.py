@@ -96,7 +96,7 @@ def test_fill_errors_without_estimates(spark):
     assert [(r.estimates, r.mean_abs_error, r.max_abs_error) for r in got] == [(0, None, None)] * 3
 
 
-@pytest.mark.parametrize("fill", [fill_gaps])
+@pytest.mark.parametrize("fill", [fill_gaps, lambda *args: fill_errors(*args[:4], [1], args[4])])
 def test_longer_tables_get_more_tasks(spark, monkeypatch, capsys, fill):
     monkeypatch.setattr(operators, "TASK_ROWS", 10)
     rows = [("a", T0 + dt.timedelta(minutes=k), k, float(k)) for k in range(300)]
