@@ -127,6 +127,15 @@ def fill_gaps(
     return out.drop("_at", "_p", "_n")
 
 
+def next_valid(
+    df: DataFrame, key: str, order: list[str], value: str, segment: Column | None = None, dedup_on: str | None = None
+) -> DataFrame:
+    """Add ``next_valid``, the first valid ``value`` at or after each row, which may be of any
+    type. Arguments are those of ``fill_gaps``."""
+    out = _with_nearest_valid(df, key, order, value, segment, dedup_on, _tasks(df))
+    return out.withColumn("next_valid", F.col("_n.v")).drop("_at", "_p", "_n")
+
+
 def fill_errors(
     df: DataFrame,
     key: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.values import nan_to_null
-from quarry.operators.series import fill_errors, fill_gaps, time_segment
+from quarry.operators.series import fill_errors, fill_gaps, next_valid, time_segment
 from quarry.sources import read_table
 
 LOW_BATTERY = 0.20
@@ -109,25 +109,23 @@ def location_outage_report(
     """Every run of consecutive readings of a user without a location: first and last time,
     number of readings, how many on low battery, and when the location came back.
 
-    Each missing reading is labelled with the next reading that has a location, by the same
-    segmented backward fill that repairs latitudes. An outage and the reading that ends it
-    then share a label, and one grouping describes both.
+    Each missing reading is labelled with the next reading that has a location, found in
+    segments like the fills that repair latitudes. One grouping of the missing readings by that
+    label then describes the outages.
     """
     df = readings(spark, tables_dir).select("uuid", "reading_id", "ts", "battery_level", "raw_latitude")
     found = nan_to_null("raw_latitude").isNotNull()
-    df = df.withColumn("fix", F.when(found, F.col("reading_id"))).drop("raw_latitude")
+    df = df.withColumn("fix", F.when(found, F.struct("reading_id", "ts"))).drop("raw_latitude")
     segment = time_segment("ts", segment_seconds)
-    labelled = fill_gaps(df, key="uuid", order=["ts", "reading_id"], value="fix", segment=segment, dedup_on="reading_id")
-    missing = F.col("fix").isNull()
-    runs = labelled.groupBy("uuid", F.col("backward_fill").alias("ended_by")).agg(
-        F.min(F.when(missing, F.struct("ts", "reading_id"))).alias("first"),
-        F.max(F.when(missing, F.col("ts"))).alias("end_ts"),
-        F.count_if(missing).alias("readings"),
-        F.count_if(missing & (F.col("battery_level") < threshold)).alias("low_battery"),
-        F.max(F.when(~missing, F.col("ts"))).alias("resumed_ts"),
+    labelled = next_valid(df, key="uuid", order=["ts", "reading_id"], value="fix", segment=segment, dedup_on="reading_id")
+    runs = labelled.where(F.col("fix").isNull()).groupBy("uuid", F.col("next_valid").alias("ended_by")).agg(
+        F.min(F.struct("ts", "reading_id")).alias("first"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("battery_level") < threshold).alias("low_battery"),
     )
-    return runs.where("readings > 0").select(
-        "uuid", F.col("first.reading_id").alias("first_reading_id"), F.col("first.ts").alias("start_ts"), "end_ts", "readings", "low_battery", "resumed_ts"
+    return runs.select(
+        "uuid", F.col("first.reading_id").alias("first_reading_id"), F.col("first.ts").alias("start_ts"), "end_ts", "readings", "low_battery", F.col("ended_by.ts").alias("resumed_ts")
     )
 
 
