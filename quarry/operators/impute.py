@@ -25,7 +25,9 @@ def fill_values(df: DataFrame, valid: str, seed: int = 42) -> DataFrame:
     v = F.col(valid)
     u = seeded_uniform(seed)
     agg = df.agg(F.avg(v).alias("mean"), F.min(v).alias("mn"), F.max(v).alias("mx"))
-    middle = exact_quantiles(df.select(F.lit(0).alias("all"), v.cast("double").alias("v")), [0.5], "all", "v")
+    # A plain constant as the group would drop out of the join keys and leave nested loops.
+    long = df.select(F.explode(F.array(F.lit(valid))).alias("feature"), v.cast("double").alias("v"))
+    middle = exact_quantiles(long, [0.5], "feature", "v")
     agg = attach_row(agg, middle.agg(F.first(F.col("quantiles")[0]).alias("median")))
     return agg.select("median", "mean", (F.col("mn") + F.lit(u) * (F.col("mx") - F.col("mn"))).alias("random"))
 
