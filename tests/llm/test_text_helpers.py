@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from quarry.llm.decontaminate import Item
+from quarry.llm.decontaminate import EDGES, Item, Vocabulary, segment_sums
 from quarry.llm.html_text import main_text
 from quarry.llm.license_scan import SuffixAutomaton
 from quarry.llm.near_duplicates import dart_signature
@@ -86,7 +86,28 @@ def test_common_subsequence_length():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
-        assert Item(1, a, []).overlap(b) == best[-1][-1]
+        assert Item(1, a, []).overlap(b) == best[-1][-1] <= Item(1, a, []).most(b)
+    assert Item(1, [1, 2, 3, 4], []).most([4, 9, 2] * 50) == 2
+
+
+def test_words_are_numbered_without_case_and_marks():
+    vocabulary = Vocabulary(["The (end), été; x_1", ""])
+    assert vocabulary.words.to_pylist() == ["end", "the", "x_1", "été"]
+    # Made-up text with unusual marks, spaces and letters.
+    texts = ["THE «end»… — Été\u00a0x_1\u2003__the__ the-end\x1cend\U0001f600", None, " \n", "- end", "ΟΔΟΣ İ the\ue000"]
+    found = vocabulary.code(texts)
+    numbers = {w: k for k, w in enumerate(vocabulary.words.to_pylist(), 1)}
+    for text, own in zip(texts, found, strict=True):
+        assert own.tolist() == [numbers.get(w, 0) for w in (EDGES.sub("", w) for w in (text or "").lower().split()) if w]
+    assert vocabulary.code([]) == []
+
+
+def test_segment_sums():
+    rng = np.random.default_rng(4)
+    table, picks = rng.integers(0, 9, (50, 3)), rng.integers(0, 50, 3000)
+    for starts in (np.array([0]), np.arange(3000), np.array([0, 1, 17, 33, 34, 600, 2999])):
+        assert (segment_sums(table, picks, starts) == np.add.reduceat(table[picks], starts, axis=0)).all()
+    assert segment_sums(table, picks[:0], picks[:0]).shape == (0, 3)
 
 
 def test_network_gradients_and_long_texts():
