@@ -35,6 +35,20 @@ def test_encoding_equals_the_tokenizer():
     assert encoder.encode([None])[0].tolist() == []
 
 
+@pytest.mark.parametrize("remembered", [0, 5, 1000])
+def test_new_words_are_encoded_together(remembered):
+    # Made-up words; the last texts hold both halves of a special token, but never the token.
+    encoder, calls = Encoder(default_tokenizer(), remembered=remembered), []
+    single = encoder._encode_pieces
+    encoder._encode_pieces = lambda pieces: calls.append(len(pieces)) or single(pieces)
+    texts = [" ".join(f"q{chr(97 + k % 26)}{chr(97 + j)}é" for j in range(20)) for k in range(40)]
+    for some in (texts, texts[::-1], ["x <|endoftext", "a|> b"], ["<|endoftext|> y"]):
+        want = [e.ids for e in encoder.tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encoder.encode(some)] == want
+        assert len(encoder.known) <= remembered
+    assert calls[0] < 60
+
+
 @pytest.mark.parametrize("size", [1, 2, 50, 60_000])
 def test_grammar_round_trip_and_random_access(size):
     rng = np.random.default_rng(size)
